@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import text_date, utc_month, utc_year
+
 from revlens.operators.labels import first_path_product_labels, product_labels
 
 MONTH_KEYS = ["year", "month"]

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.operators import approx as A
 from revlens.operators import labels as L
 from revlens.operators import ratings as R
-from revlens.sources.tables import read_products, read_raw_products, read_raw_reviews, read_reviews
+from revlens.sources.tables import read_products, read_reviews
 
 # Shared SQL building blocks: labels of every path, UTC months of epoch times.
 _LABELS_SQL = """
@@ -103,3 +104,13 @@ def monthly_category_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.number_categories(most, "least", "rank_least").select(
         "year", "month", "category", "review_count", "rank_most", "rank_least"
     )
+
+
+def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly top five categories by review count with bounded count error."""
+    return A.approx_top_categories(read_reviews(spark, data_dir), read_products(spark, data_dir))
+
+
+def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct reviewers per UTC month and category."""
+    return A.approx_distinct_reviewers(read_reviews(spark, data_dir), read_products(spark, data_dir))
