@@ -88,6 +88,11 @@ WITH r AS (
 SELECT * FROM r WHERE reason IS NOT NULL
 """
 
+CLEAN_REVIEWS_SQL = REVIEW_QUARANTINE_SQL.replace(
+    "SELECT * FROM r WHERE reason IS NOT NULL",
+    "SELECT reviewerID, asin, overall, unixReviewTime, reviewTime FROM r WHERE reason IS NULL",
+)
+
 DEDUP_TOP_CATEGORY_RATINGS_SQL = """
 WITH p AS (SELECT DISTINCT * FROM products), r AS (SELECT DISTINCT * FROM reviews),
 labels AS (SELECT asin, unnest(path) AS category FROM (SELECT asin, unnest(categories) AS path FROM p)),
