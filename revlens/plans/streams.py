@@ -109,4 +109,4 @@ def stream_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews_schema = landing_schemas(spark)[0]
     if not path_exists(spark, landing.reviews):
         return spark.createDataFrame([], reviews_schema)
-    return spark.read.schema(reviews_schema).parquet(landing.reviews)
+    return spark.read.schema(reviews_schema).parquet(landing.reviews).select(*reviews_schema.fieldNames())
