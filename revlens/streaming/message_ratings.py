@@ -137,6 +137,7 @@ class MessageRatingsJob:
             .drop("_held")
             .persist()
         )
+        cached = [changed]
         try:
             if changed.isEmpty():
                 return
@@ -145,15 +146,24 @@ class MessageRatingsJob:
                 self._message_top(M.decode_envelopes(chosen))
                 .join(changed, M.MESSAGE_ID)
                 .select("window_start", *RATING_COLUMNS)
+                .persist()
             )
-            old_rows = window_rows.read(spark).join(changed.select("window_start"), "window_start", "left_semi")
-            all_rows = window_rows.read(spark).join(
-                changed.select("window_start"), "window_start", "left_anti"
-            ).unionByName(new_rows)
+            old_rows = (
+                window_rows.read(spark)
+                .join(changed.select("window_start"), "window_start", "left_semi")
+                .persist()
+            )
+            cached += [new_rows, old_rows]
             stage_rows = Store(f"{self.state_dir}/window_rows_next", schema=WINDOW_ROW_SCHEMA)
-            stage_rows.replace(spark, all_rows)
+            stage_rows.replace(
+                spark,
+                window_rows.read(spark)
+                .join(changed.select("window_start"), "window_start", "left_anti")
+                .unionByName(new_rows),
+            )
             all_rows = stage_rows.read(spark)
-            affected = old_rows.unionByName(new_rows).select(*RATING_KEYS).distinct()
+            affected = old_rows.unionByName(new_rows).select(*RATING_KEYS).distinct().persist()
+            cached.append(affected)
             latest = (
                 all_rows.join(affected, RATING_KEYS, "left_semi")
                 .groupBy(*RATING_KEYS)
@@ -175,7 +185,8 @@ class MessageRatingsJob:
             kept = winners.read(spark).join(changed.select("window_start"), "window_start", "left_anti")
             winners.replace(spark, kept.unionByName(changed.select(*WINNER_SCHEMA.fieldNames())))
         finally:
-            changed.unpersist()
+            for df in cached:
+                df.unpersist()
 
     # -- the stream --------------------------------------------------------
 
