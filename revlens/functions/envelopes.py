@@ -54,13 +54,29 @@ def variant_code(v: Column) -> Column:
     return F.coalesce(variant_string(v), _whole(v).cast("decimal(38,0)").cast("string"))
 
 
+def evaluate_once(value: Column) -> Column:
+    """``value`` unchanged, computed once per row where it is selected.
+
+    Catalyst freely inlines a column into every expression that reads it: into
+    pushed-down filters, into lambda bodies and into a generator's loop, where
+    a parsed payload would then be parsed again for every element. Expressions
+    that are not deterministic are never inlined, so a condition that is always
+    true but not deterministic pins the parse to the projection that selects it.
+    """
+    return F.when(F.rand(0) >= F.lit(0.0), value)
+
+
 def table_parts(text: Column) -> dict[str, Column]:
-    """Parsed pieces of a table text: ``columns``, ``data`` and ``records``."""
+    """Parsed pieces of a table text: ``columns``, ``data`` and ``records``.
+
+    Select them as columns; each is evaluated once per message (see
+    :func:`evaluate_once`), however many rows or checks read it afterwards.
+    """
     payload = F.try_parse_json(text)
     return {
-        "columns": F.try_variant_get(payload, "$.columns", "array<string>"),
-        "data": F.try_variant_get(payload, "$.data", "array<array<variant>>"),
-        "records": F.try_variant_get(payload, "$", "array<map<string,variant>>"),
+        "columns": evaluate_once(F.try_variant_get(payload, "$.columns", "array<string>")),
+        "data": evaluate_once(F.try_variant_get(payload, "$.data", "array<array<variant>>")),
+        "records": evaluate_once(F.try_variant_get(payload, "$", "array<map<string,variant>>")),
     }
 
 

@@ -174,15 +174,16 @@ def per_message_top_categories(reviews: DataFrame, products: DataFrame, k: int =
 
 
 def pack_review_envelopes(reviews: DataFrame, products: DataFrame, max_bytes: int = 1_000_000,
-                          buckets: int | None = None) -> DataFrame:
+                          buckets: int = 8) -> DataFrame:
     """Pack reviews and the products they name into envelope messages: one ``value`` each.
 
     Every review lands in exactly one message, repeats included, and each
     message carries every catalog row whose code its reviews name. Reviews are
     grouped by the scan split they were read from (the upper bits of a
-    monotonically increasing row id), so the number of groups grows with the
-    input and a recomputed split gets the same ids; ``buckets`` instead spreads
-    them over a fixed number of hash buckets. Within a group, a running byte
+    monotonically increasing row id) and, within a split, by one of
+    ``buckets`` hashes of that id. The number of groups grows with the input,
+    a recomputed split gets the same ids, and small inputs still pack in
+    parallel. Within a group, a running byte
     count cuts messages, so no message exceeds ``max_bytes`` and no group
     depends on how skewed the product codes are. A review's byte count is an
     upper bound: its cell escaped twice plus every catalog row of its code.
@@ -207,7 +208,9 @@ def pack_review_envelopes(reviews: DataFrame, products: DataFrame, max_bytes: in
         "_bytes", F.octet_length("_cell") * 2 + 2 + F.coalesce("_pbytes", F.lit(0))
     )
     too_big = F.col("_bytes") > F.lit(budget)
-    bucket = F.shiftright("_seq", 33) if buckets is None else F.pmod(F.xxhash64("_seq"), F.lit(buckets))
+    bucket = F.struct(
+        F.shiftright("_seq", 33).alias("split"), F.pmod(F.xxhash64("_seq"), F.lit(buckets)).alias("hash")
+    )
     window = Window.partitionBy("_bucket").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
         sized.withColumn("_bucket", bucket)

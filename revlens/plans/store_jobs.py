@@ -148,8 +148,13 @@ def batch_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_ratings_folder(spark: SparkSession, ratings: DataFrame, path: str) -> DataFrame:
-    """Write ratings partitioned by year and month, replacing the folder; read it back."""
-    ratings.write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    """Write ratings partitioned by year and month, replacing the folder; read it back.
+
+    Rows are clustered by month first so each month is one file, not one file
+    per task; the result holds at most a few rows per month, so the shuffle is
+    small at any scale.
+    """
+    ratings.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*[back[c].cast(ratings.schema[c].dataType).alias(c) for c in ratings.columns])
 
