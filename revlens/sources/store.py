@@ -72,6 +72,25 @@ class Store:
         remove_own_folder(spark, staged)
 
 
+def replace_partitions(spark: SparkSession, store: Store, rows: DataFrame, partition_by: list[str]) -> None:
+    """Replace only the partitions of a partitioned file store that ``rows`` holds.
+
+    Rows are staged first, like :meth:`Store.replace`, then written with
+    dynamic partition overwrite, so untouched partitions are never rewritten.
+    """
+    staged = f"{store.path.rstrip('/')}-staging/{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(staged)
+    (
+        spark.read.schema(rows.schema).parquet(staged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .format(store.fmt)
+        .save(store.path)
+    )
+    remove_own_folder(spark, staged)
+
+
 def seed_store(spark: SparkSession, rows: DataFrame, path: str) -> Store:
     """A new file store at ``path`` holding ``rows``, for a job to merge into."""
     rows.write.mode("errorifexists").parquet(path)

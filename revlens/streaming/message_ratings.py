@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from revlens.operators import messages as M
 from revlens.operators.upsert import RATING_COLUMNS, keyed_upsert
 from revlens.sources.schemas import RATING_KEYS, RATING_SCHEMA
-from revlens.sources.store import Store
+from revlens.sources.store import Store, replace_partitions
 from revlens.sources.topic import Topic, read_topic_stream
 from revlens.streaming.common import Trigger, write_batch_partition
 
@@ -53,7 +53,12 @@ WINNER_SCHEMA = T.StructType(
         T.StructField("offset", T.LongType()),
     ]
 )
-WINDOW_ROW_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType())] + RATING_SCHEMA.fields)
+WINNER_DAY_SCHEMA = T.StructType(WINNER_SCHEMA.fields + [T.StructField("window_day", T.DateType())])
+WINDOW_ROW_DAY_SCHEMA = T.StructType(
+    [T.StructField("window_start", T.TimestampType())] + RATING_SCHEMA.fields
+    + [T.StructField("window_day", T.DateType())]
+)
+WINDOW_CLAIM_SCHEMA = T.StructType(RATING_SCHEMA.fields + [T.StructField("window_start", T.TimestampType())])
 
 
 @dataclass
@@ -123,13 +128,27 @@ class MessageRatingsJob:
             newer.unpersist()
 
     def _apply_last_per_window(self, spark: SparkSession, batch: DataFrame) -> None:
-        winners = self._table("window_winners", WINNER_SCHEMA)
-        window_rows = self._table("window_rows", WINDOW_ROW_SCHEMA)
+        """Apply the batch's window winners; state grows with keys, not with stream age.
+
+        ``window_claims`` holds, per stored key, the rating and window of the
+        latest window that produced it. Window winners and their rows are kept
+        per day; a batch rewrites only the days it touches. History is read
+        only for keys whose claiming window got a new winner that no longer
+        produces them; such a key falls back to its latest other window, or to
+        the store as it stood before the job when no window produced it.
+        """
+        winners = self._table("window_winners", WINNER_DAY_SCHEMA)
+        window_rows = self._table("window_rows", WINDOW_ROW_DAY_SCHEMA)
+        claims = self._table("window_claims", WINDOW_CLAIM_SCHEMA)
         base = self._table("base_store", RATING_SCHEMA)
-
-        candidates = M.last_message_per_window(batch)
-        held = winners.read(spark).select(
-            "window_start", F.struct("partition", "offset").alias("_held")
+        keys = RATING_KEYS
+        day = F.to_date("window_start")
+
+        candidates = M.last_message_per_window(batch).withColumn("window_day", day)
+        held = (
+            winners.read(spark)
+            .join(candidates.select("window_day").distinct(), "window_day", "left_semi")
+            .select("window_start", F.struct("partition", "offset").alias("_held"))
         )
         changed = (
             candidates.join(held, "window_start", "left")
@@ -141,6 +160,7 @@ class MessageRatingsJob:
         try:
             if changed.isEmpty():
                 return
+            windows = changed.select("window_start", "window_day")
             chosen = batch.join(changed, M.MESSAGE_ID, "left_semi")
             new_rows = (
                 self._message_top(M.decode_envelopes(chosen))
@@ -148,42 +168,68 @@ class MessageRatingsJob:
                 .select("window_start", *RATING_COLUMNS)
                 .persist()
             )
-            old_rows = (
-                window_rows.read(spark)
-                .join(changed.select("window_start"), "window_start", "left_semi")
+            current = claims.read(spark).persist()
+            lost = (
+                current.join(windows, "window_start", "left_semi")
+                .join(new_rows.select(*keys, "window_start"), [*keys, "window_start"], "left_anti")
+                .select(*keys)
                 .persist()
             )
-            cached += [new_rows, old_rows]
-            stage_rows = Store(f"{self.state_dir}/window_rows_next", schema=WINDOW_ROW_SCHEMA)
-            stage_rows.replace(
-                spark,
+            cached += [new_rows, current, lost]
+            history = (
                 window_rows.read(spark)
-                .join(changed.select("window_start"), "window_start", "left_anti")
-                .unionByName(new_rows),
+                .join(lost, keys, "left_semi")
+                .join(windows.select("window_start"), "window_start", "left_anti")
+                .select("window_start", *RATING_COLUMNS)
             )
-            all_rows = stage_rows.read(spark)
-            affected = old_rows.unionByName(new_rows).select(*RATING_KEYS).distinct().persist()
-            cached.append(affected)
-            latest = (
-                all_rows.join(affected, RATING_KEYS, "left_semi")
-                .groupBy(*RATING_KEYS)
-                .agg(F.max_by("rating", "window_start").alias("rating"))
+            order = F.struct("window_start", "rating")
+            proposals = (
+                new_rows.unionByName(history)
+                .groupBy(*keys)
+                .agg(F.max_by(order, "window_start").alias("p"))
+                .select(*keys, "p.rating", "p.window_start")
             )
-            restored = (
-                base.read(spark)
-                .join(affected, RATING_KEYS, "left_semi")
-                .join(latest.select(*RATING_KEYS), RATING_KEYS, "left_anti")
+            held_claim = current.select(*keys, F.col("window_start").alias("_claimed"))
+            accepted = (
+                proposals.join(held_claim, keys, "left")
+                .join(lost.withColumn("_lost", F.lit(True)), keys, "left")
+                .where(
+                    F.col("_lost").isNotNull()
+                    | F.col("_claimed").isNull()
+                    | (F.col("window_start") >= F.col("_claimed"))
+                )
+                .select(*keys, "rating", "window_start")
+                .persist()
             )
+            reverted = lost.join(accepted, keys, "left_anti").persist()
+            touched = accepted.select(*keys).unionByName(reverted)
+            cached += [accepted, reverted]
+
             store_rows = (
                 self.store.read(spark)
-                .join(affected, RATING_KEYS, "left_anti")
-                .unionByName(latest.select(*RATING_COLUMNS))
-                .unionByName(restored.select(*RATING_COLUMNS))
+                .join(touched, keys, "left_anti")
+                .unionByName(accepted.select(*RATING_COLUMNS))
+                .unionByName(base.read(spark).join(reverted, keys, "left_semi").select(*RATING_COLUMNS))
             )
             self.store.replace(spark, store_rows)
-            window_rows.replace(spark, all_rows)
-            kept = winners.read(spark).join(changed.select("window_start"), "window_start", "left_anti")
-            winners.replace(spark, kept.unionByName(changed.select(*WINNER_SCHEMA.fieldNames())))
+            touched_days = windows.select("window_day").distinct()
+            day_rows = (
+                window_rows.read(spark)
+                .join(touched_days, "window_day", "left_semi")
+                .join(windows.select("window_start"), "window_start", "left_anti")
+                .unionByName(new_rows.withColumn("window_day", day))
+            )
+            replace_partitions(spark, window_rows, day_rows, ["window_day"])
+            claims.replace(
+                spark, current.join(touched, keys, "left_anti").unionByName(accepted)
+            )
+            day_winners = (
+                winners.read(spark)
+                .join(touched_days, "window_day", "left_semi")
+                .join(windows.select("window_start"), "window_start", "left_anti")
+                .unionByName(changed.select(*WINNER_DAY_SCHEMA.fieldNames()))
+            )
+            replace_partitions(spark, winners, day_winners, ["window_day"])
         finally:
             for df in cached:
                 df.unpersist()

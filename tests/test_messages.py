@@ -295,3 +295,17 @@ def test_message_landing_equals_decoding(spark, odd_dir):
     landed = Counter(norm(tuple(r)) for r in streams.stream_message_ingest(spark, odd_dir).drop("batch_id").collect())
     decoded = M.message_reviews(M.decode_envelopes(read_messages(spark, odd_dir)))
     assert landed == Counter(norm(tuple(r)) for r in decoded.collect())
+
+
+M3 = _envelope(3.0, "[['Maps']]")
+
+
+@pytest.mark.parametrize("policy,expected", [
+    ("all", {("Books", 1.0), ("Maps", 5.0)}),
+    ("last", {("Books", 1.0), ("Maps", 3.0)}),
+])
+def test_window_split_across_batches(spark, scratch_dir, policy, expected):
+    # M1 and M2 share a window but arrive in separate batches; M2 wins that window and
+    # does not rate Maps, which then falls back to M3's earlier window.
+    batches = [[(M3, -40)], [(M1, 0)], [(M2, 1)]]
+    assert _run(spark, scratch_dir, batches, policy) == expected
