@@ -126,3 +126,27 @@ def top_category_ratings(reviews: DataFrame, products: DataFrame, k: int = 5,
     labels = first_path_product_labels(products) if first_path_only else product_labels(products)
     stats = monthly_category_ratings(dated, labels)
     return top_categories(stats, k, order).select(*TOP_COLUMNS)
+
+
+def category_rating_trend(stats: DataFrame) -> DataFrame:
+    """Each category's month against the category's previous month with reviews.
+
+    The window runs over one row per category and month (never over reviews),
+    so a partition holds at most the number of months in the data.
+    """
+    by_category = Window.partitionBy("category").orderBy("year", "month")
+    previous = {
+        "prev_year": F.lag("year").over(by_category),
+        "prev_month": F.lag("month").over(by_category),
+        "prev_review_count": F.lag("review_count").over(by_category),
+        "prev_rating": F.lag("rating").over(by_category),
+    }
+    return (
+        stats.where(F.col("category").isNotNull())
+        .withColumns(previous)
+        .select(
+            *GROUP_KEYS, "review_count", "rating", "prev_year", "prev_month",
+            (F.col("review_count") - F.col("prev_review_count")).alias("review_count_change"),
+            (F.col("rating") - F.col("prev_rating")).alias("rating_change"),
+        )
+    )

@@ -70,6 +70,19 @@ FROM stats
 """
 
 
+CATEGORY_RATING_TREND_SQL = f"""
+WITH {_LABELS_SQL},
+t AS (
+  SELECT *, lag("year") OVER w AS prev_year, lag("month") OVER w AS prev_month,
+         lag(review_count) OVER w AS prev_count, lag(rating) OVER w AS prev_rating
+  FROM stats WHERE category IS NOT NULL
+  WINDOW w AS (PARTITION BY category ORDER BY "year", "month"))
+SELECT "year", "month", category, review_count, rating, prev_year, prev_month,
+       review_count - prev_count AS review_count_change, rating - prev_rating AS rating_change
+FROM t
+"""
+
+
 def top_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each UTC month, the five most-reviewed categories with counts and mean ratings."""
     return R.top_category_ratings(read_reviews(spark, data_dir), read_products(spark, data_dir))
@@ -114,3 +127,8 @@ def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reviewers per UTC month and category."""
     return A.approx_distinct_reviewers(read_reviews(spark, data_dir), read_products(spark, data_dir))
+
+
+def category_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and UTC month: counts and mean rating against the previous reviewed month."""
+    return R.category_rating_trend(monthly_category_ratings(spark, data_dir))

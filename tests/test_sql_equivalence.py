@@ -14,6 +14,7 @@ CASES = [
     (ratings.monthly_category_counts, ratings.MONTHLY_CATEGORY_COUNTS_SQL),
     (ratings.monthly_category_ratings, ratings.MONTHLY_CATEGORY_RATINGS_SQL),
     (ratings.monthly_category_ranks, ratings.MONTHLY_CATEGORY_RANKS_SQL),
+    (ratings.category_rating_trend, ratings.CATEGORY_RATING_TREND_SQL),
     (reports.typed_reviews, reports.TYPED_REVIEWS_SQL),
     (reports.typed_products, reports.TYPED_PRODUCTS_SQL),
     (reports.product_category_labels, reports.PRODUCT_CATEGORY_LABELS_SQL),
