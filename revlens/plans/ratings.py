@@ -89,7 +89,7 @@ def top_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bottom_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each UTC month, the five least-reviewed categories, the ranking as first coded."""
+    """For each UTC month, the five least-reviewed categories, numbered upward from the least."""
     return R.top_category_ratings(
         read_reviews(spark, data_dir), read_products(spark, data_dir), order="least"
     )
