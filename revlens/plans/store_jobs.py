@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.operators import drilldown as D
 from revlens.operators import ratings as R
 from revlens.operators import upsert as U
+from revlens.plans.ratings import TOP_CATEGORY_RATINGS_SQL
+from revlens.sources import schemas
 from revlens.sources.locations import new_work_dir
-from revlens.sources.schemas import RATING_SCHEMA
 from revlens.sources.store import Store, seed_store
-from revlens.sources.tables import read_products, read_reviews, read_stored_ratings, table_path, scan
-from revlens.sources import schemas
-from revlens.plans.ratings import TOP_CATEGORY_RATINGS_SQL
+from revlens.sources.tables import read_products, read_reviews, read_stored_ratings, scan, table_path
 
 _TOP_CTE = f"top AS ({TOP_CATEGORY_RATINGS_SQL})"
 
