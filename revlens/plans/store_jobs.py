@@ -111,9 +111,11 @@ def upsert_into_store(spark: SparkSession, store: Store, incoming: DataFrame) ->
     return store.read(spark)
 
 
-def working_store(spark: SparkSession, data_dir: str) -> Store:
+def working_store(spark: SparkSession, data_dir: str, partition_by: tuple[str, ...] = ()) -> Store:
     """A fresh copy of the folder's store snapshot that a job may replace."""
-    return seed_store(spark, read_stored_ratings(spark, data_dir), new_work_dir(spark, "ratings-store"))
+    return seed_store(
+        spark, read_stored_ratings(spark, data_dir), new_work_dir(spark, "ratings-store"), partition_by
+    )
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

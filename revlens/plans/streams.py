@@ -33,7 +33,8 @@ def _review_files(data_dir: str) -> RF.ReviewFiles:
 
 
 def _message_ratings(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:
-    store = working_store(spark, data_dir)
+    # Partitioned by month, so each micro-batch rewrites only the months it rates.
+    store = working_store(spark, data_dir, partition_by=("year", "month"))
     work = new_work_dir(spark, f"message-ratings-{policy}")
     job = MessageRatingsJob(store, f"{work}/state", f"{work}/checkpoint", policy)
     run_to_end(job.start(spark, _topic(data_dir), AVAILABLE_NOW))

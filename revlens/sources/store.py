@@ -27,13 +27,18 @@ FILE_FORMATS = {"parquet", "json", "orc", "csv"}
 
 @dataclass
 class Store:
-    """A table kept by format, options and path."""
+    """A table kept by format, options and path, optionally partitioned by columns.
+
+    A partitioned file store can replace just the partitions a change touches
+    (:meth:`replace_partitions`); the rest of the table is never rewritten.
+    """
 
     path: str | None
     fmt: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     schema: StructType = RATING_SCHEMA
     staging_root: str | None = None
+    partition_by: tuple[str, ...] = ()
 
     def _is_file_store(self) -> bool:
         return self.fmt in FILE_FORMATS
@@ -49,49 +54,54 @@ class Store:
             return spark.createDataFrame([], self.schema)
         reader = spark.read.format(self.fmt).options(**self.options)
         if self._is_file_store():
-            return reader.schema(self.schema).load(self.path)
+            return reader.schema(self.schema).load(self.path).select(*self.schema.fieldNames())
         df = reader.load() if self.path is None else reader.load(self.path)
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    def _write(self, df: DataFrame, path: str | None, fmt: str, options: dict[str, str]) -> None:
-        writer = df.write.format(fmt).mode("overwrite").options(**options)
-        if path is None:
-            writer.save()
-        else:
-            writer.save(path)
-
-    def replace(self, spark: SparkSession, rows: DataFrame) -> None:
-        """Replace the whole store with ``rows``, staging them first."""
+    def _stage(self, spark: SparkSession, rows: DataFrame) -> tuple[str, DataFrame]:
         root = self.staging_root or (self.path.rstrip("/") + "-staging" if self.path else None)
         if root is None:
             raise ValueError("a store without a path needs a staging_root")
         staged = f"{root}/{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(staged)
-        staged_rows = spark.read.schema(rows.schema).parquet(staged)
-        self._write(staged_rows, self.path, self.fmt, self.options)
+        return staged, spark.read.schema(rows.schema).parquet(staged)
+
+    def _writer(self, df: DataFrame):
+        writer = df.write.format(self.fmt).mode("overwrite").options(**self.options)
+        if self.partition_by and self._is_file_store():
+            writer = writer.partitionBy(*self.partition_by)
+        return writer
+
+    def _save(self, writer) -> None:
+        if self.path is None:
+            writer.save()
+        else:
+            writer.save(self.path)
+
+    def replace(self, spark: SparkSession, rows: DataFrame) -> None:
+        """Replace the whole store with ``rows``, staging them first."""
+        staged, staged_rows = self._stage(spark, rows)
+        self._save(self._writer(staged_rows))
         remove_own_folder(spark, staged)
 
+    def replace_partitions(self, spark: SparkSession, rows: DataFrame) -> None:
+        """Replace only the partitions that ``rows`` holds, staging them first.
+
+        Partitions absent from ``rows`` are left as they are, so ``rows`` must
+        hold every row that each touched partition keeps.
+        """
+        if not (self.partition_by and self._is_file_store()):
+            raise ValueError("only a partitioned file store can replace single partitions")
+        staged, staged_rows = self._stage(spark, rows)
+        self._save(self._writer(staged_rows).option("partitionOverwriteMode", "dynamic"))
+        remove_own_folder(spark, staged)
 
-def replace_partitions(spark: SparkSession, store: Store, rows: DataFrame, partition_by: list[str]) -> None:
-    """Replace only the partitions of a partitioned file store that ``rows`` holds.
 
-    Rows are staged first, like :meth:`Store.replace`, then written with
-    dynamic partition overwrite, so untouched partitions are never rewritten.
-    """
-    staged = f"{store.path.rstrip('/')}-staging/{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(staged)
-    (
-        spark.read.schema(rows.schema).parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .format(store.fmt)
-        .save(store.path)
-    )
-    remove_own_folder(spark, staged)
-
-
-def seed_store(spark: SparkSession, rows: DataFrame, path: str) -> Store:
+def seed_store(spark: SparkSession, rows: DataFrame, path: str,
+               partition_by: tuple[str, ...] = ()) -> Store:
     """A new file store at ``path`` holding ``rows``, for a job to merge into."""
-    rows.write.mode("errorifexists").parquet(path)
-    return Store(path)
+    writer = rows.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return Store(path, schema=rows.schema, partition_by=partition_by)

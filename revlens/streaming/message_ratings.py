@@ -23,6 +23,7 @@ leave it untouched. Malformed messages are appended to a quarantine table.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +33,13 @@ from pyspark.sql import types as T
 from revlens.operators import messages as M
 from revlens.operators.upsert import RATING_COLUMNS, keyed_upsert
 from revlens.sources.schemas import RATING_KEYS, RATING_SCHEMA
-from revlens.sources.store import Store, replace_partitions
+from revlens.sources.locations import remove_own_folder
+from revlens.sources.store import Store
 from revlens.sources.topic import Topic, read_topic_stream
 from revlens.streaming.common import Trigger, write_batch_partition
 
 POLICIES = ("all", "last")
+MONTH_PARTITIONS = ("year", "month")
 
 CLAIM_SCHEMA = T.StructType(
     RATING_SCHEMA.fields[:3]
@@ -74,34 +77,63 @@ class MessageRatingsJob:
         if self.policy not in POLICIES:
             raise ValueError(f"policy must be one of {POLICIES}, got {self.policy!r}")
 
-    def _table(self, name: str, schema: T.StructType) -> Store:
-        return Store(f"{self.state_dir}/{name}", schema=schema)
+    def _table(self, name: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> Store:
+        return Store(f"{self.state_dir}/{name}", schema=schema, partition_by=partition_by)
+
+    @staticmethod
+    def _by_month(table: Store) -> bool:
+        return tuple(table.partition_by) == MONTH_PARTITIONS and table.fmt == "parquet"
+
+    def _scoped(self, spark: SparkSession, table: Store, months: DataFrame) -> DataFrame:
+        """The rows a month-scoped update must rewrite: touched months, or all rows."""
+        rows = table.read(spark)
+        return rows.join(months, list(MONTH_PARTITIONS), "left_semi") if self._by_month(table) else rows
+
+    def _put(self, spark: SparkSession, table: Store, rows: DataFrame) -> None:
+        """Write scoped rows back: only their months when partitioned by month."""
+        if self._by_month(table):
+            table.replace_partitions(spark, rows)
+        else:
+            table.replace(spark, rows)
 
     @property
     def quarantine_path(self) -> str:
         return f"{self.state_dir}/quarantine"
 
+    def _written(self, spark: SparkSession, df: DataFrame, scratch: str, name: str) -> DataFrame:
+        """``df`` written to this batch's scratch folder and read back.
+
+        The small per-batch results are reused several times; writing them
+        cuts their lineage (and the plan text Spark builds from it) and keeps
+        them when an executor is lost, which a cache would not.
+        """
+        path = f"{scratch}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
     # -- per micro-batch -------------------------------------------------
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        batch = batch.persist()
+        scratch = f"{self.state_dir}/batch-scratch/{batch_id}-{uuid.uuid4().hex[:8]}"
+        batch = self._written(spark, batch, scratch, "messages")
         try:
             decoded = M.decode_envelopes(batch)
             write_batch_partition(M.malformed_messages(decoded), self.quarantine_path, batch_id)
             if self.policy == "all":
-                self._apply_latest_message(spark, batch, decoded)
+                self._apply_latest_message(spark, batch, decoded, scratch)
             else:
-                self._apply_last_per_window(spark, batch)
+                self._apply_last_per_window(spark, batch, scratch)
         finally:
-            batch.unpersist()
+            remove_own_folder(spark, scratch)
 
     def _message_top(self, decoded: DataFrame) -> DataFrame:
         return M.per_message_top_categories(M.message_reviews(decoded), M.message_products(decoded))
 
-    def _apply_latest_message(self, spark: SparkSession, batch: DataFrame, decoded: DataFrame) -> None:
+    def _apply_latest_message(self, spark: SparkSession, batch: DataFrame, decoded: DataFrame,
+                              scratch: str) -> None:
         order = F.struct("timestamp", "partition", "offset")
         stamped = self._message_top(decoded).join(
             batch.select(*M.MESSAGE_ID, "timestamp"), M.MESSAGE_ID
@@ -110,24 +142,24 @@ class MessageRatingsJob:
             F.max_by(F.struct(F.col("rating"), order.alias("ord")), order).alias("w")
         )
         winners = winners.select(*RATING_KEYS, "w.rating", "w.ord.timestamp", "w.ord.partition", "w.ord.offset")
-        claims = self._table("claims", CLAIM_SCHEMA)
+        claims = self._table("claims", CLAIM_SCHEMA, MONTH_PARTITIONS)
         held = claims.read(spark).select(*RATING_KEYS, order.alias("_held"))
-        newer = (
+        newer = self._written(
+            spark,
             winners.join(held, RATING_KEYS, "left")
             .where(F.col("_held").isNull() | (order > F.col("_held")))
-            .drop("_held")
-            .persist()
+            .drop("_held"),
+            scratch, "newer",
         )
-        try:
-            if newer.isEmpty():
-                return
-            self.store.replace(spark, keyed_upsert(self.store.read(spark), newer.select(*RATING_COLUMNS)))
-            kept = claims.read(spark).join(newer.select(*RATING_KEYS), RATING_KEYS, "left_anti")
-            claims.replace(spark, kept.unionByName(newer.select(*CLAIM_SCHEMA.fieldNames())))
-        finally:
-            newer.unpersist()
+        if newer.isEmpty():
+            return
+        months = newer.select(*MONTH_PARTITIONS).distinct()
+        stored = self._scoped(spark, self.store, months)
+        self._put(spark, self.store, keyed_upsert(stored, newer.select(*RATING_COLUMNS)))
+        kept = self._scoped(spark, claims, months).join(newer.select(*RATING_KEYS), RATING_KEYS, "left_anti")
+        self._put(spark, claims, kept.unionByName(newer.select(*CLAIM_SCHEMA.fieldNames())))
 
-    def _apply_last_per_window(self, spark: SparkSession, batch: DataFrame) -> None:
+    def _apply_last_per_window(self, spark: SparkSession, batch: DataFrame, scratch: str) -> None:
         """Apply the batch's window winners; state grows with keys, not with stream age.
 
         ``window_claims`` holds, per stored key, the rating and window of the
@@ -137,9 +169,9 @@ class MessageRatingsJob:
         produces them; such a key falls back to its latest other window, or to
         the store as it stood before the job when no window produced it.
         """
-        winners = self._table("window_winners", WINNER_DAY_SCHEMA)
-        window_rows = self._table("window_rows", WINDOW_ROW_DAY_SCHEMA)
-        claims = self._table("window_claims", WINDOW_CLAIM_SCHEMA)
+        winners = self._table("window_winners", WINNER_DAY_SCHEMA, ("window_day",))
+        window_rows = self._table("window_rows", WINDOW_ROW_DAY_SCHEMA, ("window_day",))
+        claims = self._table("window_claims", WINDOW_CLAIM_SCHEMA, MONTH_PARTITIONS)
         base = self._table("base_store", RATING_SCHEMA)
         keys = RATING_KEYS
         day = F.to_date("window_start")
@@ -150,89 +182,100 @@ class MessageRatingsJob:
             .join(candidates.select("window_day").distinct(), "window_day", "left_semi")
             .select("window_start", F.struct("partition", "offset").alias("_held"))
         )
-        changed = (
+        changed = self._written(
+            spark,
             candidates.join(held, "window_start", "left")
             .where(F.col("_held").isNull() | (F.struct("partition", "offset") > F.col("_held")))
-            .drop("_held")
-            .persist()
+            .drop("_held"),
+            scratch, "changed",
         )
-        cached = [changed]
-        try:
-            if changed.isEmpty():
-                return
-            windows = changed.select("window_start", "window_day")
-            chosen = batch.join(changed, M.MESSAGE_ID, "left_semi")
-            new_rows = (
-                self._message_top(M.decode_envelopes(chosen))
-                .join(changed, M.MESSAGE_ID)
-                .select("window_start", *RATING_COLUMNS)
-                .persist()
-            )
-            current = claims.read(spark).persist()
-            lost = (
-                current.join(windows, "window_start", "left_semi")
-                .join(new_rows.select(*keys, "window_start"), [*keys, "window_start"], "left_anti")
-                .select(*keys)
-                .persist()
-            )
-            cached += [new_rows, current, lost]
-            history = (
-                window_rows.read(spark)
-                .join(lost, keys, "left_semi")
-                .join(windows.select("window_start"), "window_start", "left_anti")
-                .select("window_start", *RATING_COLUMNS)
-            )
-            order = F.struct("window_start", "rating")
-            proposals = (
-                new_rows.unionByName(history)
-                .groupBy(*keys)
-                .agg(F.max_by(order, "window_start").alias("p"))
-                .select(*keys, "p.rating", "p.window_start")
-            )
-            held_claim = current.select(*keys, F.col("window_start").alias("_claimed"))
-            accepted = (
-                proposals.join(held_claim, keys, "left")
-                .join(lost.withColumn("_lost", F.lit(True)), keys, "left")
-                .where(
-                    F.col("_lost").isNotNull()
-                    | F.col("_claimed").isNull()
-                    | (F.col("window_start") >= F.col("_claimed"))
-                )
-                .select(*keys, "rating", "window_start")
-                .persist()
-            )
-            reverted = lost.join(accepted, keys, "left_anti").persist()
-            touched = accepted.select(*keys).unionByName(reverted)
-            cached += [accepted, reverted]
-
-            store_rows = (
-                self.store.read(spark)
-                .join(touched, keys, "left_anti")
-                .unionByName(accepted.select(*RATING_COLUMNS))
-                .unionByName(base.read(spark).join(reverted, keys, "left_semi").select(*RATING_COLUMNS))
+        if changed.isEmpty():
+            return
+        windows = changed.select("window_start", "window_day")
+        chosen = batch.join(changed, M.MESSAGE_ID, "left_semi")
+        new_rows = self._written(
+            spark,
+            self._message_top(M.decode_envelopes(chosen))
+            .join(changed, M.MESSAGE_ID)
+            .select("window_start", *RATING_COLUMNS),
+            scratch, "new_rows",
+        )
+        current = self._written(spark, claims.read(spark), scratch, "claims")
+        lost = self._written(
+            spark,
+            current.join(windows, "window_start", "left_semi")
+            .join(new_rows.select(*keys, "window_start"), [*keys, "window_start"], "left_anti")
+            .select(*keys),
+            scratch, "lost",
+        )
+        history = (
+            window_rows.read(spark)
+            .join(lost, keys, "left_semi")
+            .join(windows.select("window_start"), "window_start", "left_anti")
+            .select("window_start", *RATING_COLUMNS)
+        )
+        order = F.struct("window_start", "rating")
+        proposals = (
+            new_rows.unionByName(history)
+            .groupBy(*keys)
+            .agg(F.max_by(order, "window_start").alias("p"))
+            .select(*keys, "p.rating", "p.window_start")
+        )
+        held_claim = current.select(*keys, F.col("window_start").alias("_claimed"))
+        accepted = self._written(
+            spark,
+            proposals.join(held_claim, keys, "left")
+            .join(lost.withColumn("_lost", F.lit(True)), keys, "left")
+            .where(
+                F.col("_lost").isNotNull()
+                | F.col("_claimed").isNull()
+                | (F.col("window_start") >= F.col("_claimed"))
             )
+            .select(*keys, "rating", "window_start"),
+            scratch, "accepted",
+        )
+        reverted = self._written(spark, lost.join(accepted, keys, "left_anti"), scratch, "reverted")
+        touched = accepted.select(*keys).unionByName(reverted)
+
+        # A reverted key can empty a month, which a partition overwrite cannot
+        # express; that rare case rewrites the tables whole.
+        whole = not reverted.isEmpty()
+        months = touched.select(*MONTH_PARTITIONS).distinct()
+        restored = base.read(spark).join(reverted, keys, "left_semi").select(*RATING_COLUMNS)
+        store_rows = (
+            (self.store.read(spark) if whole else self._scoped(spark, self.store, months))
+            .join(touched, keys, "left_anti")
+            .unionByName(accepted.select(*RATING_COLUMNS))
+            .unionByName(restored)
+        )
+        claim_rows = (
+            (current if whole else current.join(months, list(MONTH_PARTITIONS), "left_semi"))
+            .join(touched, keys, "left_anti")
+            .unionByName(accepted)
+        )
+        if whole:
             self.store.replace(spark, store_rows)
-            touched_days = windows.select("window_day").distinct()
-            day_rows = (
-                window_rows.read(spark)
-                .join(touched_days, "window_day", "left_semi")
-                .join(windows.select("window_start"), "window_start", "left_anti")
-                .unionByName(new_rows.withColumn("window_day", day))
-            )
-            replace_partitions(spark, window_rows, day_rows, ["window_day"])
-            claims.replace(
-                spark, current.join(touched, keys, "left_anti").unionByName(accepted)
-            )
-            day_winners = (
-                winners.read(spark)
-                .join(touched_days, "window_day", "left_semi")
-                .join(windows.select("window_start"), "window_start", "left_anti")
-                .unionByName(changed.select(*WINNER_DAY_SCHEMA.fieldNames()))
-            )
-            replace_partitions(spark, winners, day_winners, ["window_day"])
-        finally:
-            for df in cached:
-                df.unpersist()
+        else:
+            self._put(spark, self.store, store_rows)
+        touched_days = windows.select("window_day").distinct()
+        day_rows = (
+            window_rows.read(spark)
+            .join(touched_days, "window_day", "left_semi")
+            .join(windows.select("window_start"), "window_start", "left_anti")
+            .unionByName(new_rows.withColumn("window_day", day))
+        )
+        window_rows.replace_partitions(spark, day_rows)
+        if whole:
+            claims.replace(spark, claim_rows)
+        else:
+            claims.replace_partitions(spark, claim_rows)
+        day_winners = (
+            winners.read(spark)
+            .join(touched_days, "window_day", "left_semi")
+            .join(windows.select("window_start"), "window_start", "left_anti")
+            .unionByName(changed.select(*WINNER_DAY_SCHEMA.fieldNames()))
+        )
+        winners.replace_partitions(spark, day_winners)
 
     # -- the stream --------------------------------------------------------
 

@@ -41,6 +41,7 @@ def spark():
         .appName("revlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.adaptive.enabled", "true")
         # A zone with a non-zero offset: results must not depend on it.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

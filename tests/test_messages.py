@@ -215,7 +215,7 @@ def _write_batches(spark, folder, batches, first=0):
 
 def _run(spark, scratch, batches, policy, restart_after=None):
     topic_dir = f"{scratch}/topic"
-    store = Store(f"{scratch}/store")
+    store = Store(f"{scratch}/store", partition_by=("year", "month"))
     job = MessageRatingsJob(store, f"{scratch}/state", f"{scratch}/checkpoint", policy)
     if restart_after is not None:
         _write_batches(spark, topic_dir + "/a", batches[:restart_after])
