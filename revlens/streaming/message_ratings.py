@@ -18,7 +18,10 @@ message behind each stored key, or each window's chosen message and rows), so
 micro-batches that arrive out of order, split a window, or are replayed after
 a failure give the same store as one uninterrupted, ordered run. The store is
 replaced through a staged copy on every batch that changes it; empty batches
-leave it untouched. Malformed messages are appended to a quarantine table.
+leave it untouched. A store partitioned by ``year`` and ``month`` is updated
+month by month instead: a batch rewrites only the months it rates, which pays
+off once the store holds many months and categories. Malformed messages are
+appended to a quarantine table.
 """
 
 from __future__ import annotations
@@ -80,6 +83,10 @@ class MessageRatingsJob:
     def _table(self, name: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> Store:
         return Store(f"{self.state_dir}/{name}", schema=schema, partition_by=partition_by)
 
+    def _claim_partitions(self) -> tuple[str, ...]:
+        """Claims follow the store: partitioned by month exactly when the store is."""
+        return MONTH_PARTITIONS if self._by_month(self.store) else ()
+
     @staticmethod
     def _by_month(table: Store) -> bool:
         return tuple(table.partition_by) == MONTH_PARTITIONS and table.fmt == "parquet"
@@ -142,7 +149,7 @@ class MessageRatingsJob:
             F.max_by(F.struct(F.col("rating"), order.alias("ord")), order).alias("w")
         )
         winners = winners.select(*RATING_KEYS, "w.rating", "w.ord.timestamp", "w.ord.partition", "w.ord.offset")
-        claims = self._table("claims", CLAIM_SCHEMA, MONTH_PARTITIONS)
+        claims = self._table("claims", CLAIM_SCHEMA, self._claim_partitions())
         held = claims.read(spark).select(*RATING_KEYS, order.alias("_held"))
         newer = self._written(
             spark,
@@ -171,7 +178,7 @@ class MessageRatingsJob:
         """
         winners = self._table("window_winners", WINNER_DAY_SCHEMA, ("window_day",))
         window_rows = self._table("window_rows", WINDOW_ROW_DAY_SCHEMA, ("window_day",))
-        claims = self._table("window_claims", WINDOW_CLAIM_SCHEMA, MONTH_PARTITIONS)
+        claims = self._table("window_claims", WINDOW_CLAIM_SCHEMA, self._claim_partitions())
         base = self._table("base_store", RATING_SCHEMA)
         keys = RATING_KEYS
         day = F.to_date("window_start")
@@ -249,7 +256,8 @@ class MessageRatingsJob:
             .unionByName(restored)
         )
         claim_rows = (
-            (current if whole else current.join(months, list(MONTH_PARTITIONS), "left_semi"))
+            (current if whole or not self._by_month(claims)
+                 else current.join(months, list(MONTH_PARTITIONS), "left_semi"))
             .join(touched, keys, "left_anti")
             .unionByName(accepted)
         )
@@ -268,7 +276,7 @@ class MessageRatingsJob:
         if whole:
             claims.replace(spark, claim_rows)
         else:
-            claims.replace_partitions(spark, claim_rows)
+            self._put(spark, claims, claim_rows)
         day_winners = (
             winners.read(spark)
             .join(touched_days, "window_day", "left_semi")
