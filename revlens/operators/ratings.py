@@ -113,6 +113,15 @@ def top_categories(stats: DataFrame, k: int = 5, order: str = "most",
 TOP_COLUMNS = ["year", "month", "category", "review_count", "rating", "rank"]
 
 
+def sorted_by_month(top: DataFrame) -> DataFrame:
+    """A report's rows in month order, by rank within a month.
+
+    The sort runs on the final result only (k rows per month), never on the
+    rows that feed it.
+    """
+    return top.orderBy("year", "month", "rank")
+
+
 def top_category_ratings(reviews: DataFrame, products: DataFrame, k: int = 5,
                          order: str = "most", month_source: str = "epoch",
                          first_path_only: bool = False) -> DataFrame:

@@ -85,14 +85,14 @@ FROM t
 
 def top_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each UTC month, the five most-reviewed categories with counts and mean ratings."""
-    return R.top_category_ratings(read_reviews(spark, data_dir), read_products(spark, data_dir))
+    return R.sorted_by_month(R.top_category_ratings(read_reviews(spark, data_dir), read_products(spark, data_dir)))
 
 
 def bottom_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each UTC month, the five least-reviewed categories, numbered upward from the least."""
-    return R.top_category_ratings(
+    return R.sorted_by_month(R.top_category_ratings(
         read_reviews(spark, data_dir), read_products(spark, data_dir), order="least"
-    )
+    ))
 
 
 def monthly_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

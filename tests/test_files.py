@@ -148,3 +148,19 @@ def test_review_category_rows_multiply_repeats(spark):
     products = spark.createDataFrame([("P", "t", 1.0, [["A", "A"]]), ("P", "t", 1.0, [["B"]])], PRODUCT_SCHEMA)
     rows = Counter(r.category for r in L.review_category_rows(reviews, products).collect())
     assert rows == {"A": 4, "B": 2}
+
+
+def test_extract_csv_scan(spark, scratch_dir):
+    # A made-up extract as written by a CSV export: index column, quoted text, list text.
+    text = (
+        ',asin,title,price,categories\n'
+        '0,0001,"Atlas, ""deluxe""",10.5,"[[\'Books\', \'Maps\']]"\n'
+        '1,0002,"two\nlines",,nan\n'
+        '2,0003,"",nan,"[[\'Bo"\n'
+    ).replace(",asin", "_c0,asin", 1)
+    folder = f"{scratch_dir}/extract"
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(folder)
+    typed = {r.row_id: tuple(r)[1:] for r in C.type_extract(C.read_extract_csv(spark, folder)).collect()}
+    assert typed[0] == ("0001", 'Atlas, "deluxe"', 10.5, [["Books", "Maps"]], False)
+    assert typed[1] == ("0002", "two\nlines", None, None, False)
+    assert typed[2] == ("0003", "", None, None, True)

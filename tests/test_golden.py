@@ -124,3 +124,12 @@ def test_ratings_plan_has_no_python_and_one_review_scan(spark, odd_dir):
     plan = top_category_ratings(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("reviews.parquet") == 1
+
+
+def test_reports_come_in_their_stated_order(spark, odd_dir):
+    from revlens.plans import ratings as plans
+
+    top = [(r.year, r.month, r.rank) for r in plans.top_category_ratings(spark, odd_dir).collect()]
+    assert top == sorted(top)
+    counts = [(r.year, r.month, r.review_count) for r in plans.monthly_category_counts(spark, odd_dir).collect()]
+    assert counts == sorted(counts, reverse=True)
