@@ -309,3 +309,24 @@ def test_window_split_across_batches(spark, scratch_dir, policy, expected):
     # does not rate Maps, which then falls back to M3's earlier window.
     batches = [[(M3, -40)], [(M1, 0)], [(M2, 1)]]
     assert _run(spark, scratch_dir, batches, policy) == expected
+
+
+def test_message_landing_survives_restart(spark, odd_dir, scratch_dir):
+    from revlens.streaming.message_ingest import MessageLanding
+
+    messages = read_messages(spark, odd_dir)
+    first = messages.where("partition % 2 = 0")
+    second = messages.where("partition % 2 = 1")
+    topic = f"{scratch_dir}/topic"
+    landing = MessageLanding(f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint")
+    first.coalesce(1).write.parquet(f"{topic}/a")
+    run_to_end(landing.start(spark, Topic.captured(topic + "/*"), AVAILABLE_NOW, max_per_trigger=1))
+    second.coalesce(1).write.parquet(f"{topic}/b")
+    run_to_end(landing.start(spark, Topic.captured(topic + "/*"), AVAILABLE_NOW, max_per_trigger=1))
+    run_to_end(landing.start(spark, Topic.captured(topic + "/*"), AVAILABLE_NOW, max_per_trigger=1))
+    decoded = M.decode_envelopes(messages)
+    for table, expected in [(landing.reviews, M.message_reviews(decoded)),
+                            (landing.products, M.message_products(decoded)),
+                            (landing.quarantine, M.malformed_messages(decoded))]:
+        got = landing.read(spark, table).select(*expected.columns)
+        assert Counter(norm(tuple(r)) for r in got.collect()) == Counter(norm(tuple(r)) for r in expected.collect())
