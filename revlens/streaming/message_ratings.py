@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.functions.dates import utc_date
 from revlens.operators import messages as M
 from revlens.operators.upsert import RATING_COLUMNS, keyed_upsert
 from revlens.sources.schemas import RATING_KEYS, RATING_SCHEMA
@@ -181,7 +182,7 @@ class MessageRatingsJob:
         claims = self._table("window_claims", WINDOW_CLAIM_SCHEMA, self._claim_partitions())
         base = self._table("base_store", RATING_SCHEMA)
         keys = RATING_KEYS
-        day = F.to_date("window_start")
+        day = utc_date(F.unix_seconds("window_start"))
 
         candidates = M.last_message_per_window(batch).withColumn("window_day", day)
         held = (
