@@ -40,7 +40,7 @@ def _checked_date(year: Column, month: Column, day: Column) -> Column:
     iso = F.concat_ws(
         "-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0")
     )
-    parsed = F.to_date(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")))
+    parsed = F.try_to_date(iso, "yyyy-MM-dd")
     return F.when(year.cast("int") >= 1, parsed)
 
 

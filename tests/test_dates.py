@@ -27,9 +27,10 @@ def expected_month(text):
             return None
         year, month, day = (int(x) for x in m.groups())
     try:
-        return dt.date(year, month, day).strftime("%Y-%m")
+        parsed = dt.date(year, month, day)
     except ValueError:
         return None
+    return f"{parsed.year:04d}-{parsed.month:02d}"
 
 
 digits = st.integers(min_value=0, max_value=99).map(str)
