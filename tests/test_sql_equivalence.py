@@ -46,6 +46,9 @@ CASES = [
     (store_jobs.batch_ratings_job, store_jobs.KEYED_UPSERT_SQL),
     (store_jobs.ratings_folder_export, ratings.TOP_CATEGORY_RATINGS_SQL),
     (messages.last_message_per_batch, messages.LAST_MESSAGE_PER_BATCH_SQL),
+    (messages.malformed_messages, messages.MALFORMED_MESSAGES_SQL),
+    (messages.decode_message_reviews, messages.DECODE_MESSAGE_REVIEWS_SQL),
+    (streams.stream_message_ingest, messages.DECODE_MESSAGE_REVIEWS_SQL),
     (messages.envelope_round_trip, reports.TYPED_REVIEWS_SQL),
     (messages.product_csv_export, reports.TYPED_PRODUCTS_SQL),
     (streams.incremental_category_refresh, ratings.TOP_CATEGORY_RATINGS_SQL),
