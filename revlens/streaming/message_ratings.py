@@ -126,7 +126,9 @@ class MessageRatingsJob:
             return
         spark = batch.sparkSession
         scratch = f"{self.state_dir}/batch-scratch/{batch_id}-{uuid.uuid4().hex[:8]}"
-        batch = self._written(spark, batch, scratch, "messages")
+        # Cached blocks lost with an executor are re-read from the same files or
+        # offsets of this batch, so caching the batch itself is safe.
+        batch = batch.persist()
         try:
             decoded = M.decode_envelopes(batch)
             write_batch_partition(M.malformed_messages(decoded), self.quarantine_path, batch_id)
@@ -135,6 +137,7 @@ class MessageRatingsJob:
             else:
                 self._apply_last_per_window(spark, batch, scratch)
         finally:
+            batch.unpersist()
             remove_own_folder(spark, scratch)
 
     def _message_top(self, decoded: DataFrame) -> DataFrame:
