@@ -156,8 +156,8 @@ def review_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_top_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly top five categories after exact repeated records are removed."""
-    reviews = Q.deduplicate_rows(read_raw_reviews(spark, data_dir))
-    products = Q.deduplicate_rows(read_raw_products(spark, data_dir))
+    reviews = Q.distinct_rows_projected(read_raw_reviews(spark, data_dir), ["asin", "overall", "unixReviewTime"])
+    products = Q.distinct_rows_projected(read_raw_products(spark, data_dir), ["asin", "categories"])
     return R.top_category_ratings(reviews, products)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.functions.rows import row_fingerprint
 from revlens.operators import quality as Q
 from revlens.operators import ratings as R
 from revlens.operators.labels import REVIEW_COLUMNS, product_labels
@@ -126,12 +127,6 @@ def read_ingested(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame
     return clean, quarantine
 
 
-def row_fingerprint(columns: list[str]) -> F.Column:
-    """SHA-256 of a row's canonical JSON, nulls written out, so equal rows share it."""
-    text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-    return F.unhex(F.sha2(text, 256))
-
-
 def start_review_dedup(spark: SparkSession, files: ReviewFiles, table: str, checkpoint: str,
                        trigger: Trigger = Trigger("1 minute")):
     """Append each distinct whole review record once, however late a repeat arrives.
