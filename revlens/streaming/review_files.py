@@ -52,17 +52,29 @@ class ReviewFiles:
         return reader.load(self.path)
 
 
-def running_category_totals(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def running_category_totals(reviews: DataFrame, products: DataFrame, salt: int = 1) -> DataFrame:
     """Running rows, rated rows and rating sums per UTC month and category.
 
     A stream-static join attaches each review's labels; the aggregation state
     holds one row per month and category and never evicts, so reviews of old
-    months count whenever they arrive.
+    months count whenever they arrive. Adaptive skew handling does not apply
+    to micro-batches, so when the catalog is too large to broadcast, ``salt``
+    spreads each product's reviews over that many join keys and repeats the
+    compact catalog rows once per key; a heavily reviewed product then lands
+    on ``salt`` tasks instead of one.
     """
     dated = R.dated_by_epoch(reviews.where(F.col("asin").isNotNull()))
+    labels = product_labels(products)
+    keys = ["asin"]
+    if salt > 1:
+        dated = dated.withColumn(
+            "_salt", F.pmod(F.xxhash64("asin", "overall", "unixReviewTime", "reviewerID"), F.lit(salt))
+        )
+        labels = labels.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+        keys = ["asin", "_salt"]
     return (
-        dated.select("asin", "year", "month", "overall")
-        .join(product_labels(products), "asin")
+        dated.select(*keys, "year", "month", "overall")
+        .join(labels, keys)
         .select("year", "month", F.explode("labels").alias("category"), "overall")
         .groupBy("year", "month", "category")
         .agg(
@@ -75,7 +87,7 @@ def running_category_totals(reviews: DataFrame, products: DataFrame) -> DataFram
 
 def start_category_refresh(spark: SparkSession, files: ReviewFiles, products: DataFrame,
                            results: Store, checkpoint: str, k: int = 5, ranked: bool = True,
-                           trigger: Trigger = Trigger("1 minute")):
+                           trigger: Trigger = Trigger("1 minute"), salt: int = 1):
     """Keep monthly category results current as review files arrive.
 
     The complete aggregate is emitted every trigger; with ``ranked`` each
@@ -83,7 +95,7 @@ def start_category_refresh(spark: SparkSession, files: ReviewFiles, products: Da
     kept. The results table is replaced as a whole each time, so a category
     that leaves a month's top k disappears.
     """
-    totals = running_category_totals(files.stream(spark), products)
+    totals = running_category_totals(files.stream(spark), products, salt)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         stats = batch.select(*R.GROUP_KEYS, "review_count", R.mean_rating().alias("rating"))

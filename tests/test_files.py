@@ -164,3 +164,16 @@ def test_extract_csv_scan(spark, scratch_dir):
     assert typed[0] == ("0001", 'Atlas, "deluxe"', 10.5, [["Books", "Maps"]], False)
     assert typed[1] == ("0002", "two\nlines", None, None, False)
     assert typed[2] == ("0003", "", None, None, True)
+
+
+def test_salted_refresh_equals_unsalted(spark, odd_dir, scratch_dir):
+    reviews, products = read_reviews(spark, odd_dir), read_products(spark, odd_dir)
+    folder = f"{scratch_dir}/arriving"
+    _split_into_files(spark, reviews, folder, 2)
+    results = Store(f"{scratch_dir}/results", schema=RF.MONTHLY_SCHEMA)
+    run_to_end(RF.start_category_refresh(spark, RF.ReviewFiles(folder + "/*"), products, results,
+                                         f"{scratch_dir}/checkpoint", ranked=False, trigger=AVAILABLE_NOW,
+                                         salt=4))
+    stats = R.monthly_category_ratings(R.dated_by_epoch(reviews), L.product_labels(products))
+    assert Counter(norm(tuple(r)) for r in results.read(spark).collect()) == \
+        Counter(norm(tuple(r)) for r in stats.collect())
