@@ -27,17 +27,26 @@ def selected_group_reviews(reviews: DataFrame, products: DataFrame, top: DataFra
     )
 
 
-def top_category_products(reviews: DataFrame, products: DataFrame, top: DataFrame) -> DataFrame:
-    """Per selected group, each product's review count and mean rating.
+def top_category_products(reviews: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """Per month's top k groups, each product's review count and mean rating.
 
-    Reviews are totalled per product and month before the label join, as in
-    the ranking itself, so a heavily reviewed product is one row per month.
+    Reviews are totalled per product and month once; the ranking and the
+    per-product rows are both derived from those totals, so the reviews are
+    scanned and shuffled once and a heavily reviewed product is one row per
+    month.
     """
     totals = R.product_month_totals(R.dated_by_epoch(reviews))
+    per_label = totals.join(product_labels(products), "asin").select(
+        "asin", "year", "month", F.explode("labels").alias("category"), "n", "rated", "total"
+    )
+    stats = (
+        per_label.groupBy(*GROUP_KEYS)
+        .agg(F.sum("n").alias("review_count"), F.sum("rated").alias("rated"), F.sum("total").alias("total"))
+        .select(*GROUP_KEYS, "review_count", R.mean_rating().alias("rating"))
+    )
+    top = R.top_categories(stats, k)
     per_product = (
-        totals.join(product_labels(products), "asin")
-        .select("asin", "year", "month", F.explode("labels").alias("category"), "n", "rated", "total")
-        .join(_selected_keys(top), GROUP_KEYS, "left_semi")
+        per_label.join(_selected_keys(top), GROUP_KEYS, "left_semi")
         .groupBy(*GROUP_KEYS, "asin")
         .agg(F.sum("n").alias("review_count"), F.sum("rated").alias("rated"), F.sum("total").alias("total"))
     )

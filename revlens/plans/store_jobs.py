@@ -86,8 +86,7 @@ def selected_group_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_category_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products behind each month's top five categories, with counts and means."""
-    reviews, products = read_reviews(spark, data_dir), read_products(spark, data_dir)
-    return D.top_category_products(reviews, products, R.top_category_ratings(reviews, products))
+    return D.top_category_products(read_reviews(spark, data_dir), read_products(spark, data_dir))
 
 
 def stale_stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
