@@ -124,6 +124,10 @@ def test_ratings_plan_has_no_python_and_one_review_scan(spark, odd_dir):
     plan = top_category_ratings(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("reviews.parquet") == 1
+    review_scan = next(line for line in plan.split("\n") if "reviews.parquet" in line)
+    assert "IsNotNull(unixReviewTime)" in review_scan and "IsNotNull(asin)" in review_scan
+    assert "ReadSchema: struct<asin:string,overall:double,unixReviewTime:bigint>" in review_scan
+    assert "WindowGroupLimit" in plan
 
 
 def test_reports_come_in_their_stated_order(spark, odd_dir):
