@@ -122,21 +122,22 @@ class MessageRatingsJob:
     # -- per micro-batch -------------------------------------------------
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
         scratch = f"{self.state_dir}/batch-scratch/{batch_id}-{uuid.uuid4().hex[:8]}"
         # Cached blocks lost with an executor are re-read from the same files or
-        # offsets of this batch, so caching the batch itself is safe.
+        # offsets of this batch, so caching the batch and its decoding is safe.
         batch = batch.persist()
+        decoded = M.decode_envelopes(batch).persist()
         try:
-            decoded = M.decode_envelopes(batch)
+            if batch.isEmpty():
+                return
             write_batch_partition(M.malformed_messages(decoded), self.quarantine_path, batch_id)
             if self.policy == "all":
                 self._apply_latest_message(spark, batch, decoded, scratch)
             else:
                 self._apply_last_per_window(spark, batch, scratch)
         finally:
+            decoded.unpersist()
             batch.unpersist()
             remove_own_folder(spark, scratch)
 
