@@ -37,14 +37,15 @@ class MessageLanding:
         return f"{self.root}/quarantine"
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Decoded once, written three times; lost cached blocks are decoded
+        # again from the same files or offsets of this batch.
+        decoded = M.decode_envelopes(batch).persist()
         try:
-            decoded = M.decode_envelopes(batch)
             write_batch_partition(M.message_reviews(decoded), self.reviews, batch_id)
             write_batch_partition(M.message_products(decoded), self.products, batch_id)
             write_batch_partition(M.malformed_messages(decoded), self.quarantine, batch_id)
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     def start(self, spark: SparkSession, topic: Topic, trigger: Trigger = Trigger(),
               max_per_trigger: int | None = None):
