@@ -27,7 +27,10 @@ class Topic:
 
     @classmethod
     def broker(cls, servers: str, topic: str, **options: str) -> "Topic":
-        return cls("kafka", {"kafka.bootstrap.servers": servers, "subscribe": topic, **options})
+        """A broker topic; a first start reads it from the beginning, later starts resume
+        from the checkpoint."""
+        defaults = {"startingOffsets": "earliest"}
+        return cls("kafka", {**defaults, "kafka.bootstrap.servers": servers, "subscribe": topic, **options})
 
     @classmethod
     def captured(cls, path: str, file_glob: str | None = None, fmt: str = "parquet") -> "Topic":
