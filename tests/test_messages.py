@@ -330,3 +330,46 @@ def test_message_landing_survives_restart(spark, odd_dir, scratch_dir):
                             (landing.quarantine, M.malformed_messages(decoded))]:
         got = landing.read(spark, table).select(*expected.columns)
         assert Counter(norm(tuple(r)) for r in got.collect()) == Counter(norm(tuple(r)) for r in expected.collect())
+
+
+def _plain_top_five(reviews, products):
+    """Top five categories per UTC month over one message's rows, in plain Python."""
+    labels = {}
+    for _, asin, _, _, cats, _ in products:
+        if asin is None or cats is None:
+            continue
+        labels.setdefault(asin, []).extend(x for path in cats if path is not None for x in path)
+    groups = {}
+    for _, _, asin, overall, epoch, _ in reviews:
+        if epoch is None or asin not in labels:
+            continue
+        day = dt.datetime.fromtimestamp(epoch, dt.timezone.utc)
+        for label in labels[asin]:
+            g = groups.setdefault((day.year, day.month, label), [0, 0, 0.0])
+            g[0] += 1
+            if overall is not None:
+                g[1] += 1
+                g[2] += overall
+    out = []
+    months = {(y, m) for y, m, _ in groups}
+    for y, m in months:
+        keys = [k for k in groups if k[:2] == (y, m)]
+        keys.sort(key=lambda k: (-groups[k][0], k[2] is None, k[2] or ""))
+        for rank, k in enumerate(keys[:5], start=1):
+            n, rated, total = groups[k]
+            if k[2] is not None:
+                out.append((y, m, k[2], n, total / rated if rated else None, rank))
+    return out
+
+
+def test_per_message_ratings_match_plain_python(spark, odd_dir):
+    messages = read_messages(spark, odd_dir)
+    expected = Counter()
+    for m in messages.collect():
+        reason, reviews, products = decode_value(m.value)
+        if reason is None:
+            for row in _plain_top_five(reviews, products):
+                expected[norm((m.partition, m.offset, *row))] += 1
+    decoded = M.decode_envelopes(messages)
+    got = M.per_message_top_categories(M.message_reviews(decoded), M.message_products(decoded))
+    assert Counter(norm(tuple(r)) for r in got.collect()) == expected

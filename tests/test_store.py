@@ -57,3 +57,17 @@ def test_failed_replacement_leaves_store(spark, scratch_dir):
     with pytest.raises(Exception):
         store.replace(spark, failing)
     assert [tuple(r) for r in store.read(spark).collect()] == [(2014, 1, "Books", 3.5)]
+
+
+def test_one_catalog_row_per_code(spark, odd_dir):
+    from revlens.operators.quality import one_row_per_code
+    from revlens.sources.tables import read_products
+
+    products = read_products(spark, odd_dir)
+    rows_by_code = {}
+    for r in products.collect():
+        rows_by_code.setdefault(r.asin, []).append(norm(tuple(r)))
+    got = [norm(tuple(r)) for r in one_row_per_code(products).collect()]
+    assert sorted(r[0] for r in got) == sorted(rows_by_code)
+    for row in got:
+        assert row in rows_by_code[row[0]]
