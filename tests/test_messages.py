@@ -373,3 +373,20 @@ def test_per_message_ratings_match_plain_python(spark, odd_dir):
     decoded = M.decode_envelopes(messages)
     got = M.per_message_top_categories(M.message_reviews(decoded), M.message_products(decoded))
     assert Counter(norm(tuple(r)) for r in got.collect()) == expected
+
+
+def test_job_runs_on_its_default_interval_trigger(spark, scratch_dir):
+    from revlens.streaming.common import BATCH_INTERVAL, Trigger
+
+    topic = f"{scratch_dir}/topic"
+    _messages(spark, [(0, 0, T0, None, M1)]).write.parquet(topic)
+    store = Store(f"{scratch_dir}/store")
+    job = MessageRatingsJob(store, f"{scratch_dir}/state", f"{scratch_dir}/checkpoint", "all")
+    assert Trigger().interval == BATCH_INTERVAL == "20 seconds"
+    query = job.start(spark, Topic.captured(topic))
+    try:
+        query.processAllAvailable()
+        assert {(r.category, r.rating) for r in store.read(spark).collect()} == {("Books", 5.0), ("Maps", 5.0)}
+    finally:
+        query.stop()
+    assert query.exception() is None
