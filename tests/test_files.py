@@ -177,3 +177,18 @@ def test_salted_refresh_equals_unsalted(spark, odd_dir, scratch_dir):
     stats = R.monthly_category_ratings(R.dated_by_epoch(reviews), L.product_labels(products))
     assert Counter(norm(tuple(r)) for r in results.read(spark).collect()) == \
         Counter(norm(tuple(r)) for r in stats.collect())
+
+
+def test_refresh_runs_on_its_default_interval_trigger(spark, odd_dir, scratch_dir):
+    reviews, products = read_reviews(spark, odd_dir), read_products(spark, odd_dir)
+    folder = f"{scratch_dir}/arriving"
+    reviews.coalesce(1).write.parquet(folder)
+    results = Store(f"{scratch_dir}/results", schema=RF.TOP_SCHEMA)
+    query = RF.start_category_refresh(spark, RF.ReviewFiles(folder), products, results, f"{scratch_dir}/cp")
+    try:
+        query.processAllAvailable()
+        got = Counter(norm(tuple(r)) for r in results.read(spark).collect())
+        assert got == Counter(norm(tuple(r)) for r in R.top_category_ratings(reviews, products).collect())
+    finally:
+        query.stop()
+    assert query.exception() is None
