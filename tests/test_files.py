@@ -15,7 +15,7 @@ from revlens.sources.schemas import PRODUCT_EXTRACT_SCHEMA, PRODUCT_SCHEMA, RAW_
 from revlens.sources.store import Store
 from revlens.sources.tables import read_product_extract, read_products, read_raw_reviews, read_reviews
 from revlens.streaming import review_files as RF
-from revlens.streaming.common import AVAILABLE_NOW, run_to_end
+from revlens.streaming.common import AVAILABLE_NOW, Trigger, run_to_end
 from tests.helpers import norm
 
 # Made-up catalog rows with text that CSV tends to damage.
@@ -179,12 +179,13 @@ def test_salted_refresh_equals_unsalted(spark, odd_dir, scratch_dir):
         Counter(norm(tuple(r)) for r in stats.collect())
 
 
-def test_refresh_runs_on_its_default_interval_trigger(spark, odd_dir, scratch_dir):
+def test_refresh_runs_on_an_interval_trigger(spark, odd_dir, scratch_dir):
     reviews, products = read_reviews(spark, odd_dir), read_products(spark, odd_dir)
     folder = f"{scratch_dir}/arriving"
     reviews.coalesce(1).write.parquet(folder)
     results = Store(f"{scratch_dir}/results", schema=RF.TOP_SCHEMA)
-    query = RF.start_category_refresh(spark, RF.ReviewFiles(folder), products, results, f"{scratch_dir}/cp")
+    query = RF.start_category_refresh(spark, RF.ReviewFiles(folder), products, results, f"{scratch_dir}/cp",
+                                      trigger=Trigger("5 seconds"))
     try:
         query.processAllAvailable()
         got = Counter(norm(tuple(r)) for r in results.read(spark).collect())
