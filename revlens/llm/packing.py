@@ -40,30 +40,32 @@ class Plan:
     sequences: int
 
 
-def _best_values(worth: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Knapsack by dynamic programming: for each size, the worth of the best
-    multiset of lengths that fits, and the length it was last extended by (0: none)."""
-    best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
+def _best_fillings(worth: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Knapsack by dynamic programming over all sizes up to ``capacity``.
+
+    For each size: the worth of the best multiset of lengths that fits, the
+    total length of that multiset, and one of its lengths (0 if it is empty).
+    """
+    best, filled, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64), np.zeros(capacity + 1, np.int64)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
     for size in range(1, capacity + 1):
-        best[size] = best[size - 1]
+        best[size], filled[size], last[size] = best[size - 1], filled[size - 1], last[size - 1]
         if n := fitting[size]:
             values = worth[:n] + best[size - lengths[:n]]
-            top = values.argmax()
+            top = n - 1 - values[::-1].argmax()  # of equals the longest, so that fillings have few pieces
             if values[top] > best[size]:
                 best[size], last[size] = values[top], lengths[top]
-    return best, last
-
-
-def _configuration(size: int, last: np.ndarray) -> dict[int, int]:
-    """The lengths that make up the best filling of ``size``, with their numbers."""
-    found: dict[int, int] = {}
-    while size > 0:
-        if length := int(last[size]):
-            found[length] = found.get(length, 0) + 1
-            size -= length
-        else:
-            size -= 1
+                filled[size] = lengths[top] + filled[size - lengths[top]]
+    return best, filled, last
+
+
+def _configuration(first: int, size: int, filled: np.ndarray, last: np.ndarray) -> dict[int, int]:
+    """A length and the best filling of ``size`` beside it, with their numbers."""
+    found, size = {first: 1}, int(filled[size])
+    while size:
+        length = int(last[size])
+        found[length] = found.get(length, 0) + 1
+        size = int(filled[size - length])
     return found
 
 
@@ -72,7 +74,7 @@ def plan_configurations(histogram: dict[int, int], capacity: int) -> list[tuple[
 
     Every piece of the histogram is used exactly once. In each round the
     lengths' dual weights price the configurations by a knapsack program. Every
-    length heads the best configuration that holds it; those within a small
+    length heads the best configuration that holds it; full ones within a small
     factor of the best price are taken for a share of the length's pieces,
     rounded to whole sequences, and weights of lengths that lag behind grow.
     Rounding leaves pieces over when a configuration needs more copies of a
@@ -96,27 +98,24 @@ def plan_configurations(histogram: dict[int, int], capacity: int) -> list[tuple[
             break
         behind = left[lengths] / total[lengths]
         worth = lengths * np.exp(RATE * (behind - behind.mean()) * lengths / capacity)
-        best, last = _best_values(worth, lengths, capacity)
-        value = np.zeros(capacity + 1)
-        value[lengths] = worth + best[capacity - lengths]
+        best, filled, last = _best_fillings(worth, lengths, capacity)
+        value = worth + best[capacity - lengths]
+        full = lengths + filled[capacity - lengths] == capacity
         share = 1 / max(1, ROUNDS - done)
-        for length in lengths[::-1].tolist():
-            if not left[length] or value[length] < 0.98 * best[capacity]:
-                continue
-            configuration = _configuration(capacity - length, last)
-            configuration[length] = configuration.get(length, 0) + 1
-            most = min(int(left[k]) // n for k, n in configuration.items())
-            times = min(most, int(np.ceil(left[length] * share / configuration[length])))
-            if times and sum(k * n for k, n in configuration.items()) == capacity:
-                use(configuration, times)
+        for length in lengths[full & (value >= 0.98 * best[capacity])][::-1].tolist():
+            if left[length]:
+                configuration = _configuration(length, capacity - length, filled, last)
+                most = min(int(left[k]) // n for k, n in configuration.items())
+                if times := min(most, int(np.ceil(left[length] * share / configuration[length]))):
+                    use(configuration, times)
     while len(lengths := np.flatnonzero(left)):
         free, configuration = capacity, {}
-        while n := int(np.searchsorted(lengths, free, side="right")):
-            longest = next((int(k) for k in lengths[n - 1 :: -1] if left[k] > configuration.get(int(k), 0)), 0)
-            if not longest:
-                break
-            configuration[longest] = configuration.get(longest, 0) + 1
-            free -= longest
+        while fit := int(np.searchsorted(lengths, free, side="right")):
+            # The longest length that fits is used as often as it fits and is there.
+            longest = int(lengths[fit - 1])
+            configuration[longest] = min(free // longest, int(left[longest]))
+            free -= longest * configuration[longest]
+            lengths = lengths[: fit - 1]
         use(configuration, min(int(left[k]) // n for k, n in configuration.items()))
     return plan
 
