@@ -13,11 +13,11 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from math import log
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.tables import id_and_text, stored
+from revlens.llm.tables import id_and_text, in_slices, stored
 
 SHINGLE = 5
 #: Items whose bounds are kept together.
@@ -139,18 +139,16 @@ def find_benchmark_items(
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(shards)) == shard)
         index = ItemIndex([tuple(r) for r in own.collect()], threshold)  # about INDEX_CHARS characters
-        matches = rows.mapInPandas(_matcher(index, min_question, min_answer), schema)
+        matches = rows.mapInArrow(_matcher(index, min_question, min_answer), schema)
         found = matches if found is None else found.unionByName(matches)
     return found
 
 
 def _matcher(index: ItemIndex, min_question: float, min_answer: float):
-    columns = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap", "first_word"]
-
-    def matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for row, text in enumerate(batch.column("text").to_pylist()):
                 best: dict[int, tuple] = {}
                 for n, score, start, words in index.search(text):
                     question, answer = index.questions[n], index.answers[n]
@@ -158,8 +156,11 @@ def _matcher(index: ItemIndex, min_question: float, min_answer: float):
                     told = len(answer.intersection(words)) / len(answer) if answer else 1.0
                     if asked >= min_question and told >= min_answer:
                         best[n] = max(best.get(n, ()), (score, asked, told, -start))
-                rows += [(doc_id, index.ids[n], s, q, a, -start) for n, (s, q, a, start) in best.items()]
-            yield pd.DataFrame(rows, columns=columns)
+                rows += [(row, index.ids[n], s, q, a, -start) for n, (s, q, a, start) in best.items()]
+            if rows:
+                row, item, *figures = zip(*rows)
+                columns = [batch.column("doc_id").take(pa.array(row)), pa.array(item), *map(pa.array, figures)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "score", "question_overlap", "answer_overlap", "first_word"])
 
     return matches
 

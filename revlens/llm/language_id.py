@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.tables import Stored, id_and_text, stored
+from revlens.llm.tables import Stored, id_and_text, in_slices, stored
 
 #: Language families by ISO 639-1 code; a language not listed is a family of its own.
 FAMILIES = {
@@ -202,7 +202,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in in_slices(rows):
             found = [model.predict(t) for t in batch.column("text").to_pylist()]
             columns = [batch.column("doc_id"), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])

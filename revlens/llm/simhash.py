@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from revlens.llm.components import connected_components
-from revlens.llm.tables import id_and_text, stored
+from revlens.llm.tables import id_and_text, in_slices, stored
 
 BITS = 64
 SEED = 42
@@ -55,7 +55,7 @@ def simhash_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``doc_id, fingerprint`` (a long holding the 64 bits) of every whole text."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in in_slices(rows):
             prints = [simhash(t, shingle_words) for t in batch.column("text").to_pylist()]
             bits = np.array(prints, dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits)], ["doc_id", "fingerprint"])

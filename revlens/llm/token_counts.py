@@ -17,12 +17,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.tables import id_and_text
+from revlens.llm.tables import id_and_text, in_slices
 
 SPACE = "▁"  # how piece models write a space
 NONE = np.iinfo(np.int64).max
 #: Counted pre-tokens remembered by each Python worker.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 class PieceCounter:
@@ -121,7 +121,7 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if model_file not in _counters:
             _counters[model_file] = PieceCounter(model_file)
-        for batch in rows:
+        for batch in in_slices(rows):
             n = _counters[model_file].counts(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(n, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]

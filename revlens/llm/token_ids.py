@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from revlens.llm.tables import id_and_text
+from revlens.llm.tables import id_and_text, in_slices
 
 #: Encoded words remembered by each Python worker.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 ID_BYTES = 4
 
 # A Latin word with at most one mark after it: its letters can be looked up in
@@ -96,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, size = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
-        for batch in rows:
+        for batch in in_slices(rows):
             texts = batch.column("text")
             row, piece, start, ids = [], [], [], []
             for i in range(len(texts)):
