@@ -66,6 +66,23 @@ def _python_lists_as_json(texts: pd.Series) -> pd.Series:
     return texts.map(_literal_to_json, na_action="ignore")
 
 
+def python_list_text(categories: Column | str = "categories") -> Column:
+    """Category paths as Python list text, which :func:`parse_category_text` restores.
+
+    A JSON string is a Python string too; null paths and labels become ``None``.
+    """
+    cats = F.col(categories) if isinstance(categories, str) else categories
+
+    def listed(items: Column) -> Column:
+        return F.concat(F.lit("["), F.array_join(items, ", ", "None"), F.lit("]"))
+
+    def quoted(label: Column) -> Column:
+        text = F.to_json(F.array(label))
+        return F.when(label.isNotNull(), F.substr(text, F.lit(2), F.length(text) - 2))
+
+    return listed(F.transform(cats, lambda path: listed(F.transform(path, quoted))))
+
+
 def parse_category_text(text: Column | str) -> Column:
     """Restore nested category paths from Python list text.
 

@@ -17,10 +17,16 @@ MONTH_DAY_YEAR_PATTERN = r"^([0-9]{1,2}) ([0-9]{1,2}), ([0-9]{4})$"
 ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 
 
+def _day_number(epoch: Column) -> Column:
+    """Days since 1970, if they fall in years 1 to 9999."""
+    day = F.floor(epoch / SECONDS_PER_DAY)
+    return F.when(day.between(-719162, 2932896), day).try_cast("int")
+
+
 def utc_date(epoch_seconds: Column | str) -> Column:
-    """UTC calendar date of an epoch-seconds column; null stays null."""
+    """UTC calendar date of an epoch-seconds column; null for null and for times beyond the calendar."""
     epoch = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
-    return F.date_from_unix_date(F.floor(epoch / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(_day_number(epoch))
 
 
 def utc_year(epoch_seconds: Column | str) -> Column:

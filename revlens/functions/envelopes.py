@@ -40,18 +40,29 @@ def variant_double(v: Column) -> Column:
 
 
 def _whole(v: Column) -> Column:
-    dec = F.try_variant_get(v, "$", "decimal(38,18)")
-    return F.when(is_numeric(v) & (dec == F.floor(dec)), dec)
+    """A JSON number with zero fraction, all of up to 38 digits kept; anything else gives null."""
+    number = F.try_variant_get(v, "$", "double")
+    return F.when(is_numeric(v) & (number == F.rint(number)), F.try_variant_get(v, "$", "decimal(38,0)"))
 
 
 def variant_whole_long(v: Column) -> Column:
     """A JSON number with zero fraction as bigint; anything else gives null."""
-    return _whole(v).cast("decimal(38,0)").cast("bigint")
+    return _whole(v).try_cast("bigint")
 
 
 def variant_code(v: Column) -> Column:
     """A product code: a JSON string as is, a whole JSON number as its integer text."""
-    return F.coalesce(variant_string(v), _whole(v).cast("decimal(38,0)").cast("string"))
+    return F.coalesce(variant_string(v), _whole(v).cast("string"))
+
+
+def parse_json_text(text: Column) -> Column:
+    """The one JSON value that a text holds; null for anything else.
+
+    The parser stops after a first value, so the text is read as part of a list
+    with an end mark: text that follows the value then breaks or lengthens it.
+    """
+    parsed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of text"]'))), "$", "array<variant>")
+    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
 
 
 def evaluate_once(value: Column) -> Column:
@@ -72,7 +83,7 @@ def table_parts(text: Column) -> dict[str, Column]:
     Select them as columns; each is evaluated once per message (see
     :func:`evaluate_once`), however many rows or checks read it afterwards.
     """
-    payload = F.try_parse_json(text)
+    payload = evaluate_once(parse_json_text(text))
     return {
         "columns": evaluate_once(F.try_variant_get(payload, "$.columns", "array<string>")),
         "data": evaluate_once(F.try_variant_get(payload, "$.data", "array<array<variant>>")),
@@ -106,7 +117,7 @@ def records_ok(records: Column) -> Column:
 
 def envelope_texts(value: Column) -> tuple[Column, Column, Column]:
     """``(metadata_text, review_text, ok)`` of an envelope; ok needs two string fields."""
-    env = F.try_parse_json(value)
+    env = parse_json_text(value)
     meta = F.try_variant_get(env, "$.metadata", "variant")
     review = F.try_variant_get(env, "$.review", "variant")
     ok = F.coalesce((_kind(meta) == "STRING") & (_kind(review) == "STRING"), F.lit(False))

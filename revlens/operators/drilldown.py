@@ -11,18 +11,13 @@ from revlens.operators.labels import product_labels, review_category_rows
 GROUP_KEYS = R.GROUP_KEYS
 
 
-def _selected_keys(top: DataFrame) -> DataFrame:
-    # At most k rows per month by construction, so broadcasting is size-bounded.
-    return F.broadcast(top.select(*GROUP_KEYS))
-
-
 def selected_group_reviews(reviews: DataFrame, products: DataFrame, top: DataFrame) -> DataFrame:
     """Review-label rows whose UTC month and category are among ``top``'s groups."""
     rows = review_category_rows(reviews, products).where(F.col("unixReviewTime").isNotNull())
     dated = rows.withColumns(
         {"year": R.utc_year("unixReviewTime"), "month": R.utc_month("unixReviewTime")}
     )
-    return dated.join(_selected_keys(top), GROUP_KEYS, "left_semi").select(
+    return dated.join(top.select(*GROUP_KEYS), GROUP_KEYS, "left_semi").select(
         "reviewerID", "asin", "overall", "unixReviewTime", "year", "month", "category"
     )
 
@@ -46,7 +41,7 @@ def top_category_products(reviews: DataFrame, products: DataFrame, k: int = 5) -
     )
     top = R.top_categories(stats, k)
     per_product = (
-        per_label.join(_selected_keys(top), GROUP_KEYS, "left_semi")
+        per_label.join(top.select(*GROUP_KEYS), GROUP_KEYS, "left_semi")
         .groupBy(*GROUP_KEYS, "asin")
         .agg(F.sum("n").alias("review_count"), F.sum("rated").alias("rated"), F.sum("total").alias("total"))
     )

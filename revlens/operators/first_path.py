@@ -10,39 +10,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import text_month
-from revlens.operators.ratings import mean_rating
+from revlens.operators.labels import first_path_product_labels
+from revlens.operators.ratings import category_totals, mean_rating, product_month_totals
 
 
-def category_frequency(rows: DataFrame) -> DataFrame:
-    """Row count per non-null category: the numbers behind a category bar chart."""
-    return rows.where(F.col("category").isNotNull()).groupBy("category").agg(
-        F.count(F.lit(1)).alias("row_count")
+def _month_totals(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows and ratings per first-path category and month of the date text.
+
+    Reviews are totalled per product and month before they meet the catalog, so
+    each date is parsed once and a heavily reviewed product is a few rows.
+    """
+    dated = reviews.withColumn("review_month", text_month("reviewTime"))
+    totals = category_totals(
+        product_month_totals(dated, ["review_month"]), first_path_product_labels(products), ["review_month"]
     )
+    return totals.where(F.col("category").isNotNull()).withColumnRenamed("review_count", "month_rows")
 
 
-def _month_totals(rows: DataFrame) -> DataFrame:
-    return (
-        rows.where(F.col("category").isNotNull())
-        .withColumn("review_month", text_month("reviewTime"))
-        .groupBy("category", "review_month")
-        .agg(
-            F.count(F.lit(1)).alias("month_rows"),
-            F.count("overall").alias("rated"),
-            F.sum("overall").alias("total"),
-        )
-    )
+def category_frequency(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Row count per non-null category: the numbers behind a category bar chart."""
+    totals = category_totals(product_month_totals(reviews, []), first_path_product_labels(products), [])
+    return totals.where(F.col("category").isNotNull()).select("category", F.col("review_count").alias("row_count"))
 
 
-def category_month_mean(rows: DataFrame) -> DataFrame:
+def category_month_mean(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Mean rating per category and review month; rows lacking either are dropped."""
     return (
-        _month_totals(rows)
+        _month_totals(reviews, products)
         .where(F.col("review_month").isNotNull())
         .select("category", "review_month", mean_rating().alias("rating"))
     )
 
 
-def first_path_report(rows: DataFrame) -> DataFrame:
+def first_path_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Per category and review month: rows, mean rating and the category's total rows.
 
     The category total counts rows whose month is unknown too, so it is taken
@@ -51,7 +51,7 @@ def first_path_report(rows: DataFrame) -> DataFrame:
     """
     per_category = Window.partitionBy("category")
     return (
-        _month_totals(rows)
+        _month_totals(reviews, products)
         .withColumn("category_rows", F.sum("month_rows").over(per_category))
         .where(F.col("review_month").isNotNull())
         .select(

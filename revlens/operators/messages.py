@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import envelopes as E
-from revlens.functions.categories import all_labels, parse_category_text
+from revlens.functions.categories import all_labels, parse_category_text, python_list_text
 from revlens.operators import ratings as R
 
 MESSAGE_ID = ["partition", "offset"]
@@ -173,6 +173,11 @@ def per_message_top_categories(reviews: DataFrame, products: DataFrame, k: int =
     return R.top_categories(stats, k, "most", partition=keys).select(*MESSAGE_ID, *R.TOP_COLUMNS)
 
 
+def _size_in_message(cell: str) -> Column:
+    """Bytes that a row's JSON text takes as part of a string in the envelope."""
+    return F.octet_length(F.to_json(F.array(cell))).cast("bigint")
+
+
 def pack_review_envelopes(reviews: DataFrame, products: DataFrame, max_bytes: int = 1_000_000,
                           buckets: int = 8) -> DataFrame:
     """Pack reviews and the products they name into envelope messages: one ``value`` each.
@@ -185,8 +190,10 @@ def pack_review_envelopes(reviews: DataFrame, products: DataFrame, max_bytes: in
     a recomputed split gets the same ids, and small inputs still pack in
     parallel. Within a group, a running byte
     count cuts messages, so no message exceeds ``max_bytes`` and no group
-    depends on how skewed the product codes are. A review's byte count is an
-    upper bound: its cell escaped twice plus every catalog row of its code.
+    depends on how skewed the product codes are. A review counts with its
+    size in the message and that of every catalog row of its code. One that takes
+    more than half a message gets a message of its own; only one that fits no
+    message at all is an error. Categories are written as Python list text.
     """
     cells = reviews.select(
         "asin",
@@ -195,32 +202,34 @@ def pack_review_envelopes(reviews: DataFrame, products: DataFrame, max_bytes: in
     )
     catalog = products.select(
         "asin",
-        E.row_json(F.col("asin"), F.col("title"), F.col("price"), F.to_json("categories")).alias("_pcell"),
+        E.row_json(F.col("asin"), F.col("title"), F.col("price"), python_list_text("categories")).alias("_pcell"),
     )
     code_bytes = (
         catalog.where(F.col("asin").isNotNull())
         .groupBy("asin")
-        .agg(F.sum(F.octet_length("_pcell") * 2 + 2).alias("_pbytes"))
+        .agg(F.sum(_size_in_message("_pcell")).alias("_pbytes"))
     )
     overhead = 512
     budget = max_bytes - overhead
     sized = cells.join(code_bytes, "asin", "left").withColumn(
-        "_bytes", F.octet_length("_cell") * 2 + 2 + F.coalesce("_pbytes", F.lit(0))
+        "_bytes", _size_in_message("_cell") + F.coalesce("_pbytes", F.lit(0))
     )
     too_big = F.col("_bytes") > F.lit(budget)
     bucket = F.struct(
         F.shiftright("_seq", 33).alias("split"), F.pmod(F.xxhash64("_seq"), F.lit(buckets)).alias("hash")
     )
+    alone = F.col("_bytes") > budget // 2
     window = Window.partitionBy("_bucket").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
         sized.withColumn("_bucket", bucket)
-        .withColumn("_end", F.sum("_bytes").over(window))
+        .withColumn("_end", F.sum(F.when(alone, 0).otherwise(F.col("_bytes"))).over(window))
         .withColumn(
             "_message",
             F.when(too_big, F.raise_error(F.lit("a review and its products exceed the message size")))
             .otherwise(F.struct(
                 F.col("_bucket").alias("bucket"),
-                F.floor((F.col("_end") - F.col("_bytes")) / budget).alias("chunk"),
+                F.when(~alone, F.floor((F.col("_end") - F.col("_bytes")) / (budget // 2))).alias("chunk"),
+                F.when(alone, F.col("_seq")).alias("alone"),
             )),
         )
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.dates import text_date, utc_month, utc_year
+from revlens.functions.dates import text_date, utc_date, utc_month, utc_year
 
 from revlens.operators.labels import first_path_product_labels, product_labels
 
@@ -24,7 +24,7 @@ ORDERS = ("most", "least")
 
 def dated_by_epoch(reviews: DataFrame) -> DataFrame:
     """Reviews with the UTC ``year`` and ``month`` of ``unixReviewTime``; undated rows dropped."""
-    return reviews.where(F.col("unixReviewTime").isNotNull()).withColumns(
+    return reviews.where(F.col("unixReviewTime").isNotNull() & utc_date("unixReviewTime").isNotNull()).withColumns(
         {"year": utc_year("unixReviewTime"), "month": utc_month("unixReviewTime")}
     )
 

@@ -140,9 +140,9 @@ def publish_review_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelope_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews packed into envelopes and decoded again; equal to the typed reviews."""
     values = M.pack_review_envelopes(read_reviews(spark, data_dir), read_products(spark, data_dir))
-    # Few large messages come out of the packing aggregate; spread them over
-    # every core before decoding, as a topic's partitions would.
-    values = values.repartition(spark.sparkContext.defaultParallelism)
+    # Few large messages come out of the packing aggregate; spread them evenly
+    # before decoding, as a topic's partitions would.
+    values = values.hint("rebalance")
     messages = values.selectExpr(
         "0 AS partition", "0L AS offset", "CAST(NULL AS TIMESTAMP) AS timestamp", "value"
     )

@@ -168,10 +168,9 @@ def quarantine_reviews(spark: SparkSession, reviews: DataFrame, root: str) -> tu
     is scanned a single time; each outcome folder is a table of its own.
     """
     checked = Q.validate_reviews(reviews)
-    checked.withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    ).write.mode("overwrite").partitionBy("outcome").parquet(root)
-    stored = spark.read.parquet(root)
+    sorted_out = checked.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    sorted_out.write.mode("overwrite").partitionBy("outcome").parquet(root)
+    stored = spark.read.schema(sorted_out.schema).parquet(root)
     clean = stored.where(F.col("outcome") == "clean").select(*L.REVIEW_COLUMNS)
     quarantine = stored.where(F.col("outcome") == "quarantine").select(*L.REVIEW_COLUMNS, "reason")
     return clean, quarantine

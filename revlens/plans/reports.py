@@ -151,17 +151,17 @@ def first_path_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_path_category_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count per first-path category."""
-    return FP.category_frequency(first_path_rows(spark, data_dir))
+    return FP.category_frequency(read_reviews(spark, data_dir), read_products(spark, data_dir))
 
 
 def first_path_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating per first-path category and month of the review date text."""
-    return FP.category_month_mean(first_path_rows(spark, data_dir))
+    return FP.category_month_mean(read_reviews(spark, data_dir), read_products(spark, data_dir))
 
 
 def first_path_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means per first-path category, with each category's total rows."""
-    return FP.first_path_report(first_path_rows(spark, data_dir))
+    return FP.first_path_report(read_reviews(spark, data_dir), read_products(spark, data_dir))
 
 
 def review_text_months(spark: SparkSession, data_dir: str) -> DataFrame:

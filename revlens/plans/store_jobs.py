@@ -154,9 +154,10 @@ def export_ratings_folder(spark: SparkSession, ratings: DataFrame, path: str) ->
     per task; the result holds at most a few rows per month, so the shuffle is
     small at any scale.
     """
-    ratings.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path)
-    back = spark.read.parquet(path)
-    return back.select(*[back[c].cast(ratings.schema[c].dataType).alias(c) for c in ratings.columns])
+    writer = ratings.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month")
+    # Months of an earlier export go too, whatever the session's overwrite mode.
+    writer.option("partitionOverwriteMode", "static").parquet(path)
+    return spark.read.schema(ratings.schema).parquet(path).select(*ratings.columns)
 
 
 def ratings_folder_export(spark: SparkSession, data_dir: str) -> DataFrame:

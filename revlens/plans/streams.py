@@ -16,7 +16,7 @@ from revlens.plans.store_jobs import working_store
 from revlens.sources.locations import new_work_dir, path_exists
 from revlens.sources.schemas import MESSAGE_SCHEMA
 from revlens.sources.store import Store
-from revlens.sources.tables import read_products
+from revlens.sources.tables import read_products, table_path
 from revlens.sources.topic import Topic
 from revlens.streaming import review_files as RF
 from revlens.streaming.common import AVAILABLE_NOW, run_to_end
@@ -24,12 +24,17 @@ from revlens.streaming.message_ingest import MessageLanding
 from revlens.streaming.message_ratings import MessageRatingsJob
 
 
+def _either_way(path: str) -> str:
+    """A pattern for this path alone: file streams take a single file only by pattern, a folder either way."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _topic(data_dir: str) -> Topic:
-    return Topic.captured(data_dir, "messages.parquet")
+    return Topic.captured(_either_way(table_path(data_dir, "messages")))
 
 
 def _review_files(data_dir: str) -> RF.ReviewFiles:
-    return RF.ReviewFiles(data_dir, file_glob="reviews.parquet")
+    return RF.ReviewFiles(_either_way(table_path(data_dir, "reviews")))
 
 
 def _message_ratings(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:

@@ -22,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder that every executor can reach"
         )
@@ -48,6 +48,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; its new parent folder is made if missing."""
+    fs, hsource = _fs(spark, source)
+    _, htarget = _fs(spark, target)
+    fs.mkdirs(htarget.getParent())
+    if not fs.rename(hsource, htarget):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run created itself, such as a staging copy."""
     fs, hpath = _fs(spark, path)

@@ -97,10 +97,10 @@ class MessageRatingsJob:
         rows = table.read(spark)
         return rows.join(months, list(MONTH_PARTITIONS), "left_semi") if self._by_month(table) else rows
 
-    def _put(self, spark: SparkSession, table: Store, rows: DataFrame) -> None:
+    def _put(self, spark: SparkSession, table: Store, rows: DataFrame, months: DataFrame) -> None:
         """Write scoped rows back: only their months when partitioned by month."""
         if self._by_month(table):
-            table.replace_partitions(spark, rows)
+            table.replace_partitions(spark, rows, months)
         else:
             table.replace(spark, rows)
 
@@ -167,9 +167,9 @@ class MessageRatingsJob:
             return
         months = newer.select(*MONTH_PARTITIONS).distinct()
         stored = self._scoped(spark, self.store, months)
-        self._put(spark, self.store, keyed_upsert(stored, newer.select(*RATING_COLUMNS)))
+        self._put(spark, self.store, keyed_upsert(stored, newer.select(*RATING_COLUMNS)), months)
         kept = self._scoped(spark, claims, months).join(newer.select(*RATING_KEYS), RATING_KEYS, "left_anti")
-        self._put(spark, claims, kept.unionByName(newer.select(*CLAIM_SCHEMA.fieldNames())))
+        self._put(spark, claims, kept.unionByName(newer.select(*CLAIM_SCHEMA.fieldNames())), months)
 
     def _apply_last_per_window(self, spark: SparkSession, batch: DataFrame, scratch: str) -> None:
         """Apply the batch's window winners; state grows with keys, not with stream age.
@@ -269,7 +269,7 @@ class MessageRatingsJob:
         if whole:
             self.store.replace(spark, store_rows)
         else:
-            self._put(spark, self.store, store_rows)
+            self._put(spark, self.store, store_rows, months)
         touched_days = windows.select("window_day").distinct()
         day_rows = (
             window_rows.read(spark)
@@ -277,18 +277,18 @@ class MessageRatingsJob:
             .join(windows.select("window_start"), "window_start", "left_anti")
             .unionByName(new_rows.withColumn("window_day", day))
         )
-        window_rows.replace_partitions(spark, day_rows)
+        window_rows.replace_partitions(spark, day_rows, touched_days)
         if whole:
             claims.replace(spark, claim_rows)
         else:
-            self._put(spark, claims, claim_rows)
+            self._put(spark, claims, claim_rows, months)
         day_winners = (
             winners.read(spark)
             .join(touched_days, "window_day", "left_semi")
             .join(windows.select("window_start"), "window_start", "left_anti")
             .unionByName(changed.select(*WINNER_DAY_SCHEMA.fieldNames()))
         )
-        winners.replace_partitions(spark, day_winners)
+        winners.replace_partitions(spark, day_winners, touched_days)
 
     # -- the stream --------------------------------------------------------
 

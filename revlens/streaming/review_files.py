@@ -34,6 +34,10 @@ TOP_SCHEMA = T.StructType(
 MONTHLY_SCHEMA = T.StructType(TOP_SCHEMA.fields[:5])
 
 
+#: Join keys that each product's reviews are spread over.
+SPREAD = 8
+
+
 @dataclass
 class ReviewFiles:
     """A folder that review files arrive in; ``file_glob`` picks the review files."""
@@ -52,14 +56,13 @@ class ReviewFiles:
         return reader.load(self.path)
 
 
-def running_category_totals(reviews: DataFrame, products: DataFrame, salt: int = 1) -> DataFrame:
+def running_category_totals(reviews: DataFrame, products: DataFrame, salt: int = SPREAD) -> DataFrame:
     """Running rows, rated rows and rating sums per UTC month and category.
 
     A stream-static join attaches each review's labels; the aggregation state
     holds one row per month and category and never evicts, so reviews of old
     months count whenever they arrive. Adaptive skew handling does not apply
-    to micro-batches, so when the catalog is too large to broadcast, ``salt``
-    spreads each product's reviews over that many join keys and repeats the
+    to micro-batches, so ``salt`` spreads each product's reviews over that many join keys and repeats the
     compact catalog rows once per key; a heavily reviewed product then lands
     on ``salt`` tasks instead of one.
     """
@@ -87,7 +90,7 @@ def running_category_totals(reviews: DataFrame, products: DataFrame, salt: int =
 
 def start_category_refresh(spark: SparkSession, files: ReviewFiles, products: DataFrame,
                            results: Store, checkpoint: str, k: int = 5, ranked: bool = True,
-                           trigger: Trigger = Trigger("1 minute"), salt: int = 1):
+                           trigger: Trigger = Trigger("1 minute"), salt: int = SPREAD):
     """Keep monthly category results current as review files arrive.
 
     The complete aggregate is emitted every trigger; with ``ranked`` each
@@ -133,7 +136,8 @@ def start_review_ingest(spark: SparkSession, files: ReviewFiles, table: str, che
 
 def read_ingested(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine) views of a table written by :func:`start_review_ingest`."""
-    landed = spark.read.parquet(table)
+    schema = T.StructType([*schemas.REVIEW_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())])
+    landed = spark.read.schema(schema).parquet(table)
     clean = landed.where(F.col("outcome") == "clean").select(*REVIEW_COLUMNS)
     quarantine = landed.where(F.col("outcome") == "quarantine").select(*REVIEW_COLUMNS, "reason")
     return clean, quarantine

@@ -72,12 +72,12 @@ def test_first_path_report(spark):
     rows = L.first_path_rows(reviews, products)
     assert rows.count() == 15
     assert rows.where(F.col("category").isNull()).count() == 1
-    freq = {r.category: r.row_count for r in FP.category_frequency(rows).collect()}
+    freq = {r.category: r.row_count for r in FP.category_frequency(reviews, products).collect()}
     assert freq == {"Audio": 1, "Books": 3, "Electronics": 1, "Pets": 1, "Tools": 2, "Toys": 4, "Travel": 2}
-    means = {(r.category, r.review_month): r.rating for r in FP.category_month_mean(rows).collect()}
+    means = {(r.category, r.review_month): r.rating for r in FP.category_month_mean(reviews, products).collect()}
     assert means[("Tools", "2014-01")] == 2.0 and means[("Tools", "2014-02")] == 4.0
     report = {(r.category, r.review_month): (r.month_rows, r.category_rows)
-              for r in FP.first_path_report(rows).collect()}
+              for r in FP.first_path_report(reviews, products).collect()}
     # Toys has a review without a date: it counts in the category total only.
     assert report[("Toys", "2014-01")] == (3, 4)
 

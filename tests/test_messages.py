@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.operators import messages as M
-from revlens.sources.schemas import MESSAGE_SCHEMA, RATING_SCHEMA
+from revlens.sources.schemas import MESSAGE_SCHEMA, PRODUCT_SCHEMA, RATING_SCHEMA, REVIEW_SCHEMA
 from revlens.sources.store import Store
 from revlens.sources.tables import read_messages, read_products, read_reviews
 from revlens.sources.topic import Topic
@@ -183,11 +183,32 @@ def test_packed_envelopes_round_trip_and_fit(spark, odd_dir):
     per_message = M.message_reviews(decoded).where(F.col("asin").isNotNull()).select("offset", "asin").distinct()
     carried = M.message_products(decoded).select("offset", "asin", "title", "price", "categories")
     expected = per_message.join(products.select("asin", "title", "price", "categories"), "asin")
-    assert Counter(norm(tuple(r)) for r in carried.select("offset", "asin", "title", "price").collect()) == \
-        Counter(norm(tuple(r)) for r in expected.select("offset", "asin", "title", "price").collect())
+    assert Counter(norm(tuple(r)) for r in carried.collect()) == \
+        Counter(norm(tuple(r)) for r in expected.select(carried.columns).collect())
     decoded.unpersist()
 
 
+def test_packed_messages_fit_with_escaped_titles(spark):
+    # Made up for the test: titles that double in size each time they are written into a string.
+    products = spark.createDataFrame([(str(i), '"' * (900 + 40 * i), 1.0, [["a", None], None]) for i in range(40)], PRODUCT_SCHEMA)
+    reviews = spark.createDataFrame([("r", str(i), 5.0, i, "x") for i in range(40)] * 3, REVIEW_SCHEMA)
+    sizes = [len(r.value.encode()) for r in M.pack_review_envelopes(reviews, products, max_bytes=20_000, buckets=2).collect()]
+    assert max(sizes) <= 20_000
+
+
+def test_only_one_json_value_decodes(spark):
+    # Made up for the test: values with text after them, and numbers beyond their columns.
+    code = "1234567890123456789012345"
+    review = f'{{"columns": ["asin", "unixReviewTime"], "data": [[{code}, 99999999999999999999]]}}'
+    texts = [(review, "[]"), (review + " xyz", "[]"), (review + ', "x"', "[]"), (review, "[] []")]
+    values = [json.dumps({"review": r, "metadata": m}) for r, m in texts]
+    rows = [(0, i, T0, None, v) for i, v in enumerate([*values, values[0] + " xyz"])]
+    decoded = M.decode_envelopes(_messages(spark, rows))
+    reasons = {r.offset: r.reason for r in M.malformed_messages(decoded).collect()}
+    assert reasons == {1: "bad_review", 2: "bad_review", 3: "bad_metadata", 4: "bad_envelope"}
+    assert [(r.asin, r.unixReviewTime) for r in M.message_reviews(decoded).collect()] == [(code, None)]
+
+
 # --- stream jobs on hand-made messages ---------------------------------------
 
 # Made-up envelope values: M1 rates product 0001 (Books, Maps) 5.0; M2 rates it 1.0 under Books only.
@@ -232,6 +253,9 @@ CASES = [
     ([[(M1, 0), (M1, 1)]], {("Books", 5.0), ("Maps", 5.0)}, {("Books", 5.0), ("Maps", 5.0)}),
     ([[(M1, 0)], [(M2, 40)]], {("Books", 1.0), ("Maps", 5.0)}, {("Books", 1.0), ("Maps", 5.0)}),
     ([[(M1, 0), (M2, 1)]], {("Books", 1.0), ("Maps", 5.0)}, {("Books", 1.0)}),
+    # Both windows end in a message that does not decode, so none of their ratings may stay.
+    ([[(M1, 0)], [("cut off", 1)], [(M2, 40)], [("cut off", 41)]], {("Books", 1.0), ("Maps", 5.0)}, set()),
+    ([[(M1, 0), ("cut off", 1), (M2, 40), ("cut off", 41)]], {("Books", 1.0), ("Maps", 5.0)}, set()),
 ]
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from revlens.operators import ratings as R
 from revlens.operators import upsert as U
-from revlens.plans.store_jobs import run_batch_ratings_job
+from revlens.plans.store_jobs import export_ratings_folder, run_batch_ratings_job
 from revlens.sources.schemas import RATING_SCHEMA
+from revlens.sources import store as store_module
 from revlens.sources.store import Store
 from revlens.sources.tables import read_raw_products, read_raw_reviews, read_stored_ratings
 from tests.helpers import norm
@@ -59,6 +60,40 @@ def test_failed_replacement_leaves_store(spark, scratch_dir):
     assert [tuple(r) for r in store.read(spark).collect()] == [(2014, 1, "Books", 3.5)]
 
 
+def test_interrupted_replacement_is_undone(spark, scratch_dir, monkeypatch):
+    store = Store(f"{scratch_dir}/store", partition_by=("year", "month"))
+    old = [(2014, 1, "Books", 3.5), (2014, 2, "Toys", 2.0)]
+    store.replace(spark, spark.createDataFrame(old, RATING_SCHEMA))
+    new = spark.createDataFrame([(2014, 2, "Toys", 4.0)], RATING_SCHEMA)
+    moves = store_module.move
+
+    def stop_halfway(session, source, target):
+        if "-next/" in source:
+            raise OSError("made-up failure for the test")
+        moves(session, source, target)
+
+    for replace in (store.replace, store.replace_partitions):
+        monkeypatch.setattr(store_module, "move", stop_halfway)
+        with pytest.raises(OSError):
+            replace(spark, new)
+        monkeypatch.setattr(store_module, "move", moves)
+        assert sorted(tuple(r) for r in store.read(spark).collect()) == old
+    store.replace_partitions(spark, new, touched=spark.createDataFrame(old, RATING_SCHEMA))
+    assert [tuple(r) for r in store.read(spark).collect()] == [(2014, 2, "Toys", 4.0)]
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_export_leaves_only_its_own_rows(spark, scratch_dir, mode):
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        for rows in ([(2014, 1, "Books", 3.5)], [(2014, 2, "Toys", 2.0)], []):
+            back = export_ratings_folder(spark, spark.createDataFrame(rows, RATING_SCHEMA), f"{scratch_dir}/export")
+            assert [tuple(r) for r in back.collect()] == rows
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
 def test_one_catalog_row_per_code(spark, odd_dir):
     from revlens.operators.quality import one_row_per_code
     from revlens.sources.tables import read_products
