@@ -9,6 +9,8 @@ corrected for when two fingerprints are compared.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -26,18 +28,27 @@ _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
+@cache
+def _lenders(block: int) -> np.ndarray:
+    """The bins that each bin turns to when empty, for the next 32 attempts."""
+    attempts = np.arange(32 * block, 32 * (block + 1), dtype=np.uint64)[:, None]
+    return (mixed((_NUMBERS + np.uint64(1)) * GOLDEN + attempts) % np.uint64(BINS)).astype(np.int16)
+
+
 def fingerprint_of(text: str) -> str:
     """The fingerprint of one text: a hexadecimal digit for each bin."""
     hashes = shingle_hashes(text)
     bins = np.full(BINS, _EMPTY)
     np.minimum.at(bins, (hashes % np.uint64(BINS)).astype(np.intp), hashes // np.uint64(BINS))
     filled = bins != _EMPTY
-    empty, attempt = np.flatnonzero(~filled), 1
+    empty, block = np.flatnonzero(~filled), 0
     while len(empty):
-        lender = (mixed((_NUMBERS[empty] + np.uint64(1)) * GOLDEN + np.uint64(attempt)) % np.uint64(BINS)).astype(np.intp)
-        lent = filled[lender]
-        bins[empty[lent]] = bins[lender[lent]]
-        empty, attempt = empty[~lent], attempt + 1
+        lenders = _lenders(block)[:, empty]
+        can = filled[lenders]
+        first = can.argmax(axis=0)
+        lent = np.flatnonzero(can.any(axis=0))
+        bins[empty[lent]] = bins[lenders[first[lent], lent]]
+        empty, block = np.delete(empty, lent), block + 1
     # Mixed with the bin's number, so that one chance match is not copied along with a borrowed hash.
     low = mixed(bins * GOLDEN + _NUMBERS) % np.uint64(1 << BITS)
     return _DIGITS[low.astype(np.intp)].tobytes().decode()

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
 #: Words in a shingle.
 SHINGLE = 5
+#: Bytes hashed together, so that a very long text needs bounded memory.
+CHUNK = 1 << 20
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.uint64(0xBF58476D1CE4E5B9)
+_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+
+_powers = _inverses = np.ones(1, np.uint64)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -18,15 +22,41 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _word_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash for each word of some bytes: a polynomial of its bytes modulo 2^64.
+
+    All words come from one running sum over the bytes; a word's share of it is
+    divided by the power at which the word starts.
+    """
+    global _powers, _inverses
+    if len(data) >= len(_powers):
+        size = 1 << len(data).bit_length()
+        _powers, _inverses = (np.append(np.uint64(1), np.cumprod(np.full(size, x))) for x in (GOLDEN, _INVERSE))
+    inside = np.concatenate(([False], data > 32, [False]))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, stops = edges[::2], edges[1::2]
+    sums = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * _powers[: len(data)]))
+    return mixed((sums[stops] - sums[starts]) * _inverses[starts])
+
+
 def shingle_hashes(text: str) -> np.ndarray:
     """A 64-bit hash for each five-word shingle of a text, in order.
 
-    Words are split at white space and compared in lower case. A text of fewer
-    than five words is one shingle, and so is a text without any.
+    Words are split at ASCII white space and control characters and compared in
+    lower case. A text of fewer than five words is one shingle, and so is a text
+    without any.
     """
-    words = text.lower().split()
-    digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(w) for w in words), np.uint64, len(words)) if words else np.zeros(1, np.uint64)
+    data = np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), np.uint8)
+    parts, at = [np.zeros(0, np.uint64)], 0
+    while at < len(data):
+        end = at + CHUNK
+        while end < len(data) and data[end] > 32:  # never cut a word
+            end += 1
+        parts.append(_word_hashes(data[at:end]))
+        at = end
+    hashes = np.concatenate(parts) if len(parts) > 1 else parts[0]
+    if not len(hashes):
+        hashes = np.zeros(1, np.uint64)
     size = min(SHINGLE, len(hashes))
     rolled = np.zeros(len(hashes) - size + 1, np.uint64)
     for k in range(size):

@@ -73,6 +73,18 @@ def test_fingerprints_estimate_shingle_overlap(spark, prose):
     assert fingerprint_of(text.upper()) == fingerprint_of(text)
 
 
+def test_shingle_hashes_depend_on_the_words_alone(prose):
+    text = prose(3, 400)
+    spaced = "\n \t".join(text.upper().split()) + " "
+    assert (shingle_hashes(text) == shingle_hashes(spaced)).all()
+    later = shingle_hashes("One more " + text)
+    assert len(later) == 398 and (later[2:] == shingle_hashes(text)).all()
+    assert len(set(later.tolist())) == 398
+    long = (text + " ") * 800  # longer than what is hashed together
+    assert len(long) > 1 << 20 and set(shingle_hashes(long)[400:800].tolist()) == set(shingle_hashes(long)[-800:-400].tolist())
+    assert len(shingle_hashes("")) == len(shingle_hashes(" \n")) == len(shingle_hashes("a b")) == 1
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     model = train_languages(docs.where("doc_id % 5 != 0"), per_language=300)
