@@ -73,8 +73,10 @@ def evaluate_once(value: Column) -> Column:
     a parsed payload would then be parsed again for every element. Expressions
     that are not deterministic are never inlined, so a condition that is always
     true but not deterministic pins the parse to the projection that selects it.
+    (A random number is not compared directly, as Catalyst knows its range and
+    would drop the condition.)
     """
-    return F.when(F.rand(0) >= F.lit(0.0), value)
+    return F.when(F.rand(0) + F.lit(1.0) > F.lit(0.0), value)
 
 
 def table_parts(text: Column) -> dict[str, Column]:

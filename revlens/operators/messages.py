@@ -62,32 +62,28 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
 def _payload_rows(decoded: DataFrame, table: str, fields: list[str]) -> DataFrame:
     """Payload rows of decoding messages as ``partition, offset, row_index, <field> variant``.
 
-    Split tables and record lists are exploded separately, straight from their
-    parsed arrays; fields are picked by position or by name after the explode.
-    The explicit null tests make generated code evaluate each array once per
-    message before the generator loop.
+    Split tables and record lists become one array of rows that hold either
+    cells or a record, so messages are read and parsed once for both forms.
+    Fields are picked by position or by name after the explode.
     """
-    ok = F.col("reason").isNull()
-    data, records = F.col(f"{table}_data"), F.col(f"{table}_records")
+    no_cells, no_record = F.lit(None).cast("array<variant>"), F.lit(None).cast("map<string,variant>")
+    rows = F.when(
+        F.col(f"{table}_split"),
+        F.transform(f"{table}_data", lambda row: F.struct(row.alias("cells"), no_record.alias("record"))),
+    ).otherwise(F.transform(f"{table}_records", lambda row: F.struct(no_cells.alias("cells"), row.alias("record"))))
     positions = [f"{table}_pos_{name}" for name in fields]
-    split_rows = (
-        decoded.where(ok & F.col(f"{table}_split") & data.isNotNull())
-        .select(*MESSAGE_ID, *positions, F.posexplode(data).alias("row_index", "_row"))
-        .select(
-            *MESSAGE_ID, "row_index",
-            *[F.when(F.col(p) > 0, F.element_at("_row", F.col(p))).alias(name)
-              for name, p in zip(fields, positions)],
-        )
-    )
-    record_rows = (
-        decoded.where(ok & ~F.col(f"{table}_split") & records.isNotNull())
-        .select(*MESSAGE_ID, F.posexplode(records).alias("row_index", "_rec"))
+    return (
+        decoded.where(F.col("reason").isNull())
+        .select(*MESSAGE_ID, *positions, E.evaluate_once(rows).alias("_rows"))
+        .select(*MESSAGE_ID, *positions, F.posexplode("_rows").alias("row_index", "_row"))
         .select(
             *MESSAGE_ID, "row_index",
-            *[F.try_element_at("_rec", F.lit(name)).alias(name) for name in fields],
+            *[F.coalesce(
+                F.when(F.col(p) > 0, F.get("_row.cells", F.col(p) - 1)),
+                F.try_element_at("_row.record", F.lit(name)),
+              ).alias(name) for name, p in zip(fields, positions)],
         )
     )
-    return split_rows.unionByName(record_rows)
 
 
 def malformed_messages(decoded: DataFrame) -> DataFrame:
@@ -127,11 +123,12 @@ def message_products(decoded: DataFrame) -> DataFrame:
         E.variant_string(cats_cell).alias("_cats_text"),
         (~cats_is_null & (F.schema_of_variant(cats_cell) != "STRING")).alias("_cats_wrong_type"),
     )
-    parsed = parse_category_text(F.col("_cats_text"))
-    return typed.select(
+    # Pinned, so that later filters on the labels do not parse the text again.
+    parsed = typed.withColumn("_parsed", E.evaluate_once(parse_category_text(F.col("_cats_text"))))
+    return parsed.select(
         *MESSAGE_ID, "row_index", "asin", "title", "price",
-        parsed["categories"].alias("categories"),
-        (parsed["bad"] | F.coalesce(F.col("_cats_wrong_type"), F.lit(False))).alias("categories_bad"),
+        F.col("_parsed.categories").alias("categories"),
+        (F.col("_parsed.bad") | F.coalesce(F.col("_cats_wrong_type"), F.lit(False))).alias("categories_bad"),
     )
 
 

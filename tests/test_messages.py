@@ -399,6 +399,14 @@ def test_per_message_ratings_match_plain_python(spark, odd_dir):
     assert Counter(norm(tuple(r)) for r in got.collect()) == expected
 
 
+def test_messages_and_categories_are_parsed_once(spark, odd_dir):
+    decoded = M.decode_envelopes(read_messages(spark, odd_dir))
+    rated = M.per_message_top_categories(M.message_reviews(decoded), M.message_products(decoded))
+    plan = rated._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2  # one for the reviews, one for the products
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_job_runs_on_its_default_interval_trigger(spark, scratch_dir):
     from revlens.streaming.common import BATCH_INTERVAL, Trigger
 
