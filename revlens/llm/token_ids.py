@@ -82,6 +82,33 @@ def encoder(tokenizer_file: str) -> TextEncoder:
     return _encoders[tokenizer_file]
 
 
+def piece_batches(
+    rows: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, capacity: int
+) -> Iterator[pa.RecordBatch]:
+    """The pieces that :func:`token_pieces` describes, of batches of ``doc_id, text``."""
+    end, size = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
+    for batch in in_slices(rows):
+        texts = batch.column("text")
+        row, piece, start, ids = [], [], [], []
+        for i in range(len(texts)):
+            whole = encoder(tokenizer_file).encode(texts[i].as_py()) + end
+            for n, at in enumerate(range(0, len(whole), size)):
+                row.append(i)
+                piece.append(n)
+                start.append(at // ID_BYTES)
+                ids.append(whole[at : at + size])
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id").take(pa.array(row, pa.int64())),
+                pa.array(piece, pa.int32()),
+                pa.array(start, pa.int64()),
+                pa.array([len(x) // ID_BYTES for x in ids], pa.int64()),
+                pa.array(ids, pa.binary()),
+            ],
+            ["doc_id", "piece", "start", "length", "ids"],
+        )
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Every whole text as token ids, ended by ``end_id`` and cut where it exceeds ``capacity``.
 
@@ -93,30 +120,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     empty table, and other columns are ignored. ``tokenizer_file`` must be
     readable on every executor.
     """
-
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end, size = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
-        for batch in in_slices(rows):
-            texts = batch.column("text")
-            row, piece, start, ids = [], [], [], []
-            for i in range(len(texts)):
-                whole = encoder(tokenizer_file).encode(texts[i].as_py()) + end
-                for n, at in enumerate(range(0, len(whole), size)):
-                    row.append(i)
-                    piece.append(n)
-                    start.append(at // ID_BYTES)
-                    ids.append(whole[at : at + size])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(row, pa.int64())),
-                    pa.array(piece, pa.int32()),
-                    pa.array(start, pa.int64()),
-                    pa.array([len(x) // ID_BYTES for x in ids], pa.int64()),
-                    pa.array(ids, pa.binary()),
-                ],
-                ["doc_id", "piece", "start", "length", "ids"],
-            )
-
     rows = id_and_text(docs)
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(batches, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    return rows.mapInArrow(
+        lambda batches: piece_batches(batches, tokenizer_file, end_id, capacity),
+        f"doc_id {id_type}, piece int, start long, length long, ids binary",
+    )

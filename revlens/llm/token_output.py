@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from revlens.llm.token_ids import ID_BYTES, token_pieces
+from revlens.llm.tables import id_and_text
+from revlens.llm.token_ids import ID_BYTES, piece_batches
 
 #: Token ids gathered before they are packed, which bounds a task's memory.
 GATHERED = 4_000_000
@@ -80,8 +81,8 @@ def packed_id_rows(docs: DataFrame, tokenizer_file: str, end_id: int, width: int
     Tasks pack what they have read, some million ids at a time, so no row is
     moved between them; each batch leaves at most a few rows partly filled.
     """
-    pieces = token_pieces(docs, tokenizer_file, end_id, width)
-    id_type = pieces.schema["doc_id"].dataType.simpleString()
+    texts = id_and_text(docs)
+    id_type = texts.schema["doc_id"].dataType.simpleString()
     segment = f"struct<doc_id:{id_type},piece:int,start:long>"
     schema = f"ids binary, cumulative_lengths array<int>, position_resets array<int>, segments array<{segment}>"
 
@@ -100,7 +101,7 @@ def packed_id_rows(docs: DataFrame, tokenizer_file: str, end_id: int, width: int
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
-        for batch in batches:
+        for batch in piece_batches(batches, tokenizer_file, end_id, width):
             for piece in batch.to_pylist():
                 gathered.append(piece)
                 size += piece["length"]
@@ -110,4 +111,4 @@ def packed_id_rows(docs: DataFrame, tokenizer_file: str, end_id: int, width: int
         if gathered:
             yield packed(gathered, batch.schema.field("doc_id").type)
 
-    return pieces.mapInArrow(rows, schema)
+    return texts.mapInArrow(rows, schema)
