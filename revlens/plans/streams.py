@@ -12,17 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import messages as M
+from revlens.operators import ratings as R
+from revlens.operators.labels import REVIEW_COLUMNS
 from revlens.plans.store_jobs import working_store
 from revlens.sources.locations import new_work_dir, path_exists
 from revlens.sources.schemas import MESSAGE_SCHEMA
 from revlens.sources.store import Store
-from revlens.sources.tables import read_products, table_path
+from revlens.sources.tables import read_messages, read_products, read_reviews, table_path
 from revlens.sources.topic import Topic
 from revlens.streaming import review_files as RF
+from revlens.streaming.catalog import CatalogRefresh, seed_catalog
 from revlens.streaming.common import AVAILABLE_NOW, run_to_end
 from revlens.streaming.message_ingest import MessageLanding
 from revlens.streaming.message_ratings import MessageRatingsJob
 
+PRODUCT_RATINGS_SQL = """
+SELECT asin, count(*) AS review_count, avg(overall) AS rating, max(unixReviewTime) AS last_review_time
+FROM (SELECT DISTINCT * FROM reviews) WHERE asin IS NOT NULL GROUP BY asin
+"""
+
 
 def _either_way(path: str) -> str:
     """A pattern for this path alone: file streams take a single file only by pattern, a folder either way."""
@@ -115,3 +123,35 @@ def stream_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     if not path_exists(spark, landing.reviews):
         return spark.createDataFrame([], reviews_schema)
     return spark.read.schema(reviews_schema).parquet(landing.reviews).select(*reviews_schema.fieldNames())
+
+
+def stream_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's review count and star rating, kept current from a stream of review files."""
+    work = new_work_dir(spark, "product-ratings")
+    results = Store(f"{work}/results", schema=RF.PRODUCT_RATINGS_SCHEMA)
+    run_to_end(RF.start_product_ratings(spark, _review_files(data_dir), results, f"{work}/checkpoint", AVAILABLE_NOW))
+    return results.read(spark)
+
+
+def stream_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product catalog brought up to date with the products that messages carry."""
+    work = new_work_dir(spark, "catalog-refresh")
+    catalog = seed_catalog(spark, read_products(spark, data_dir), f"{work}/catalog")
+    job = CatalogRefresh(catalog, f"{work}/quarantine", f"{work}/checkpoint")
+    run_to_end(job.start(spark, _topic(data_dir), AVAILABLE_NOW))
+    return job.read(spark)
+
+
+def combined_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly top five categories over the reviews of files and messages together.
+
+    A review counts once, whether it is repeated in a file, sent again or
+    received both ways. The catalog is the one that messages keep current; that
+    job also sets malformed messages aside.
+    """
+    decoded = M.decode_envelopes(read_messages(spark, data_dir))
+    sent = M.message_reviews(decoded).select(*REVIEW_COLUMNS)
+    reviews = read_reviews(spark, data_dir).select(*REVIEW_COLUMNS).unionByName(sent).distinct()
+    results = Store(f"{new_work_dir(spark, 'combined-ratings')}/results", schema=RF.TOP_SCHEMA)
+    results.replace(spark, R.top_category_ratings(reviews, stream_catalog_refresh(spark, data_dir)))
+    return results.read(spark)

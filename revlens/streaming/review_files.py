@@ -32,6 +32,14 @@ TOP_SCHEMA = T.StructType(
     ]
 )
 MONTHLY_SCHEMA = T.StructType(TOP_SCHEMA.fields[:5])
+PRODUCT_RATINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("asin", T.StringType()),
+        T.StructField("review_count", T.LongType()),
+        T.StructField("rating", T.DoubleType()),
+        T.StructField("last_review_time", T.LongType()),
+    ]
+)
 
 
 #: Join keys that each product's reviews are spread over.
@@ -164,3 +172,28 @@ def start_review_dedup(spark: SparkSession, files: ReviewFiles, table: str, chec
         .option("checkpointLocation", checkpoint)
     )
     return trigger.apply(writer).start()
+
+
+def start_product_ratings(spark: SparkSession, files: ReviewFiles, results: Store, checkpoint: str,
+                          trigger: Trigger = Trigger("1 minute")):
+    """Keep each product's review count, mean rating and latest review time current.
+
+    A review delivered again counts once, however late the repeat arrives: the
+    state holds one count per distinct record's fingerprint. The totals of all
+    products replace the results table after each trigger.
+    """
+    reviews = files.stream(spark, schemas.RAW_REVIEW_SCHEMA).where(F.col("asin").isNotNull())
+    once = reviews.select(
+        "asin", "overall", "unixReviewTime", row_fingerprint(reviews.columns).alias("_fingerprint")
+    ).dropDuplicates(["_fingerprint"])
+    totals = once.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.avg("overall").alias("rating"),
+        F.max("unixReviewTime").alias("last_review_time"),
+    )
+    writer = (
+        totals.writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, batch_id: results.replace(batch.sparkSession, batch))
+        .option("checkpointLocation", checkpoint)
+    )
+    return trigger.apply(writer).start()
