@@ -11,8 +11,10 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 from math import log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,30 +78,33 @@ class ItemIndex:
             common.add(w)
             for n in holders[w]:
                 sums[n] += self.impacts[n][w]
-        self.common_bound = [max(sums[n : n + BLOCK]) for n in range(0, len(sums), BLOCK)]
-        self.block_max: dict[str, list[tuple[int, float]]] = {}
-        for w in holders.keys() - common:
+        self.common_bound = np.array([max(sums[n : n + BLOCK]) for n in range(0, len(sums), BLOCK)])
+        # Block maxima of all words in a row: word n has those from _first[n] to _first[n + 1].
+        self._number = {w: n for n, w in enumerate(holders.keys() - common)}
+        first, blocks, most = [0], [], []
+        for w in self._number:
             bounds: dict[int, float] = {}
             for n in holders[w]:
                 bounds[n // BLOCK] = max(bounds.get(n // BLOCK, 0.0), self.impacts[n][w])
-            self.block_max[w] = list(bounds.items())
+            blocks += bounds.keys()
+            most += bounds.values()
+            first.append(len(blocks))
+        self._first, self._block, self._most = np.array(first), np.array(blocks, np.int64), np.array(most, float)
 
     def search(self, text: str) -> Iterator[tuple[int, float, int, list[str]]]:
         """Item number, score, and the passage's first word and words, of all matches above the threshold."""
         words = _words(text.lower())
-        bounds: dict[tuple[int, int], float] = defaultdict(float)
-        seen = set()
-        for at, w in enumerate(words):
-            if w in self.block_max:
-                part = at // self.stride
-                for passage in range(max(0, part - 1), part + 1):  # a passage is two strides long
-                    if (passage, w) not in seen:
-                        seen.add((passage, w))
-                        for block, most in self.block_max[w]:
-                            bounds[passage, block] += most
-        for (passage, block), bound in bounds.items():
-            if bound + self.common_bound[block] < self.threshold:
-                continue
+        rarer = np.fromiter(map(self._number.get, words, repeat(-1)), np.int64, len(words))
+        at = np.flatnonzero(rarer >= 0)
+        # A passage is two strides long, so a word lies in two; it counts once in each.
+        inside = np.concatenate([at // self.stride, np.maximum(at // self.stride - 1, 0)])
+        passages, held = np.divmod(np.unique(inside * len(self._first) + np.tile(rarer[at], 2)), len(self._first))
+        sizes = self._first[held + 1] - self._first[held]
+        entries = np.arange(sizes.sum()) + np.repeat(self._first[held] - np.cumsum(sizes) + sizes, sizes)
+        cells, cell = np.unique(np.repeat(passages, sizes) * len(self.common_bound) + self._block[entries], return_inverse=True)
+        bounds = np.bincount(cell, self._most[entries], len(cells))
+        possible = bounds + self.common_bound[cells % max(1, len(self.common_bound))] >= self.threshold - 1e-9
+        for passage, block in (divmod(c, len(self.common_bound)) for c in cells[possible].tolist()):
             start = passage * self.stride
             inside = words[start : start + 2 * self.stride]
             held = set(inside)
