@@ -30,8 +30,8 @@ INDEX_CHARS = 20_000_000
 _words = re.compile(r"\w+").findall
 
 
-def _shingles(words: list[str]) -> set[tuple[str, ...]]:
-    return {tuple(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))}
+def _shingles(words: list[str], size: int = SHINGLE) -> set[tuple[str, ...]]:
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
 
 
 class ItemIndex:
@@ -43,7 +43,9 @@ class ItemIndex:
         texts = [(i, _words((q or "").lower()), _words((a or "").lower())) for i, q, a in items]
         texts = [x for x in texts if x[1] or x[2]]
         self.ids = [i for i, _, _ in texts]
-        self.questions = [_shingles(q) if q else set() for _, q, _ in texts]
+        #: Words in a question's shingles: a short question is a single one.
+        self.sizes = [min(SHINGLE, len(q)) for _, q, _ in texts]
+        self.questions = [_shingles(q, n) if q else set() for (_, q, _), n in zip(texts, self.sizes)]
         self.answers = [set(a) for _, _, a in texts]
         sizes = [len(q) + len(a) for _, q, a in texts]
         #: Passages overlap by the longest item, so that each item lies whole in one.
@@ -122,7 +124,8 @@ def find_benchmark_items(
     ``items`` has ``item_id, question, answer``. A match scores at least
     ``threshold`` of the item's own BM25 score and is verified: the passage
     holds at least ``min_question`` of the question's five-word shingles and
-    ``min_answer`` of the answer's words. An item without a question or without
+    ``min_answer`` of the answer's words. A question of fewer words is held if
+    they stand in the passage in sequence. An item without a question or without
     an answer is checked by the part it has, and one without a word never
     matches. Returns ``doc_id, item_id, score, question_overlap,
     answer_overlap, first_word`` of the best passage (ties: the first). Null
@@ -157,7 +160,7 @@ def _matcher(index: ItemIndex, min_question: float, min_answer: float):
                 best: dict[int, tuple] = {}
                 for n, score, start, words in index.search(text):
                     question, answer = index.questions[n], index.answers[n]
-                    asked = len(question & _shingles(words)) / len(question) if question else 1.0
+                    asked = len(question & _shingles(words, index.sizes[n])) / len(question) if question else 1.0
                     told = len(answer.intersection(words)) / len(answer) if answer else 1.0
                     if asked >= min_question and told >= min_answer:
                         best[n] = max(best.get(n, ()), (score, asked, told, -start))

@@ -120,3 +120,13 @@ def test_benchmark_items_are_found_whole_or_nearly(spark, table, prose):
     assert {r.doc_id for r in kept.collect()} == {*range(10), 22, 23, 24, 25}
     assert find_benchmark_items(table(rows), tests.limit(0)).count() == 0
     assert find_benchmark_items(table([]), tests).count() == 0
+
+
+def test_benchmark_items_with_a_short_question_are_found(spark, table, prose):
+    items = [(i, prose(700 + i, 25), prose(800 + i, 5)) for i in range(20)]
+    items += [(30, "Who was it?", prose(900, 20)), (31, "Look here now", None)]
+    tests = spark.createDataFrame(items, "item_id long, question string, answer string")
+    rows = [(1, f"{prose(1, 200)} who was it {items[20][2]} {prose(2, 90)}"), (2, f"It was who? {items[20][2]}")]
+    rows += [(3, f"{prose(3, 50)} look here now"), (4, f"Look now here {prose(4, 50)}"), (5, "Who was"), (6, "Who was it?")]
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_items(table(rows), tests).collect()}
+    assert found == {(1, 30), (3, 31)}
