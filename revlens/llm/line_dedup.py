@@ -20,31 +20,30 @@ def drop_site_boilerplate(
     text_col: str = "text",
     max_ratio: float = 0.05,
     min_pages: int = 20,
-    max_cut: float = 0.5,
 ) -> DataFrame:
     """Cut the lines that more than ``max_ratio`` of their host's pages contain.
 
     All columns are kept; ``text_col`` loses its boilerplate lines and
     ``lines_dropped`` (replaced if present) counts them. A line counts once a
     page, however often it repeats there, and is compared without white space
-    around it; blank lines always stay. Every page counts towards its host's
-    total, those with null or empty text too. Hosts of fewer than ``min_pages``
-    pages are left alone, as a share means little there, and pages with a null
-    host form a site of their own. A page that would lose more than ``max_cut``
-    of its text is a copy of another page rather than a page with boilerplate
-    around it, so it is left whole for the removal of duplicate documents. Null
-    texts stay null, repeated rows each count as a page, and an empty table
-    gives an empty table.
-
-    Lines travel as 64-bit hashes, counted per task before the shuffle. Each
-    host's boilerplate is short: with a ratio r there can be at most 1/r times
-    as many such lines as its pages have on average.
+    around it; blank lines always stay. Pages with the same lines count as one,
+    so copies of a page do not make its own lines boilerplate, while a line that
+    is boilerplate goes from every page, whatever else the page holds. Pages
+    with null or empty text count towards their host's total too. Hosts of fewer
+    than ``min_pages`` pages are left alone, as a share means little there, and
+    pages with a null host form a site of their own. Null texts stay null, and
+    an empty table gives an empty table.
+
+    Lines travel as 64-bit hashes, and copies of a page are merged per task before
+    the shuffle. Each host's boilerplate is short: with a ratio r there can be at
+    most 1/r times as many such lines as its pages have on average.
     """
     host = F.coalesce(F.col(host_col).cast("string"), F.lit("\0"))
     lines = F.split(F.col(text_col), "\n", -1)
     hashes = F.array_distinct(F.array_compact(F.transform(lines, _line_hash)))
-    hosts = pages.groupBy(host.alias("__host")).agg(F.count(F.lit(1)).alias("__pages")).where(F.col("__pages") >= min_pages)
-    held = pages.select(host.alias("__host"), F.explode(hashes).alias("__line")).groupBy("__host", "__line").count()
+    distinct = pages.select(host.alias("__host"), hashes.alias("__lines")).distinct()
+    hosts = distinct.groupBy("__host").agg(F.count(F.lit(1)).alias("__pages")).where(F.col("__pages") >= min_pages)
+    held = distinct.select("__host", F.explode("__lines").alias("__line")).groupBy("__host", "__line").count()
     boilerplate = (
         held.where("count > 1")
         .join(hosts, "__host")
@@ -56,9 +55,7 @@ def drop_site_boilerplate(
     # Written first, so that its size is known when the join with the texts is planned.
     joined = pages.withColumn("__host", host).join(stored(boilerplate, "boilerplate"), "__host", "left")
     joined = joined.withColumn("__kept", F.when(F.col("__boilerplate").isNotNull(), kept))
-    shorter = F.array_join("__kept", "\n")
-    cut = F.coalesce(F.length(shorter) >= (1 - max_cut) * F.length(text_col), F.lit(False))
-    text = F.when(cut, shorter).otherwise(F.col(text_col)).alias(text_col)
-    dropped = F.when(cut, F.size(lines) - F.size("__kept")).otherwise(0).alias("lines_dropped")
+    text = F.coalesce(F.array_join("__kept", "\n"), F.col(text_col)).alias(text_col)
+    dropped = F.coalesce(F.size(lines) - F.when(F.col("__kept").isNotNull(), F.size("__kept")), F.lit(0)).alias("lines_dropped")
     columns = [text if c == text_col else F.col(c) for c in pages.columns if c != "lines_dropped"]
     return joined.select(*columns, dropped)

@@ -25,6 +25,14 @@ def test_site_boilerplate_goes_and_copies_stay(spark, prose):
     assert drop_site_boilerplate(df.limit(0)).count() == 0
 
 
+def test_boilerplate_goes_from_short_pages_too(spark, prose):
+    footer = prose(900, 30)
+    pages = [(i, "a", f"{prose(i, 60)}\n{footer}") for i in range(30)] + [(40, "a", f"Hello\n{footer}"), (41, "a", footer)]
+    got = {r.doc_id: r for r in drop_site_boilerplate(spark.createDataFrame(pages, "doc_id long, host string, text string")).collect()}
+    assert (got[40].text, got[41].text) == ("Hello", "")
+    assert all(got[i].text == prose(i, 60) for i in range(30)) and {r.lines_dropped for r in got.values()} == {1}
+
+
 def test_compact_windows_are_the_large_subtrees():
     rng = np.random.default_rng(1)
     hashes = rng.integers(0, 1 << 63, 300).astype(np.uint64) * np.uint64(2)
