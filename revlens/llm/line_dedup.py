@@ -19,9 +19,9 @@ def drop_site_boilerplate(
     host_col: str = "host",
     text_col: str = "text",
     max_ratio: float = 0.05,
-    min_pages: int = 20,
+    min_pages: int = 3,
 ) -> DataFrame:
-    """Cut the lines that more than ``max_ratio`` of their host's pages contain.
+    """Cut the lines that more than ``max_ratio`` of their host's pages, and at least ``min_pages``, contain.
 
     All columns are kept; ``text_col`` loses its boilerplate lines and
     ``lines_dropped`` (replaced if present) counts them. A line counts once a
@@ -29,10 +29,9 @@ def drop_site_boilerplate(
     around it; blank lines always stay. Pages with the same lines count as one,
     so copies of a page do not make its own lines boilerplate, while a line that
     is boilerplate goes from every page, whatever else the page holds. Pages
-    with null or empty text count towards their host's total too. Hosts of fewer
-    than ``min_pages`` pages are left alone, as a share means little there, and
-    pages with a null host form a site of their own. Null texts stay null, and
-    an empty table gives an empty table.
+    with null or empty text count towards their host's total too, and pages with
+    a null host form a site of their own. Null texts stay null, and an empty
+    table gives an empty table.
 
     Lines travel as 64-bit hashes, and copies of a page are merged per task before
     the shuffle. Each host's boilerplate is short: with a ratio r there can be at
@@ -42,10 +41,10 @@ def drop_site_boilerplate(
     lines = F.split(F.col(text_col), "\n", -1)
     hashes = F.array_distinct(F.array_compact(F.transform(lines, _line_hash)))
     distinct = pages.select(host.alias("__host"), hashes.alias("__lines")).distinct()
-    hosts = distinct.groupBy("__host").agg(F.count(F.lit(1)).alias("__pages")).where(F.col("__pages") >= min_pages)
+    hosts = distinct.groupBy("__host").agg(F.count(F.lit(1)).alias("__pages"))
     held = distinct.select("__host", F.explode("__lines").alias("__line")).groupBy("__host", "__line").count()
     boilerplate = (
-        held.where("count > 1")
+        held.where(F.col("count") >= min_pages)
         .join(hosts, "__host")
         .where(F.col("count") > max_ratio * F.col("__pages"))
         .groupBy("__host")

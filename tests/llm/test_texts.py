@@ -33,6 +33,13 @@ def test_boilerplate_goes_from_short_pages_too(spark, prose):
     assert all(got[i].text == prose(i, 60) for i in range(30)) and {r.lines_dropped for r in got.values()} == {1}
 
 
+def test_boilerplate_goes_from_small_sites_too(spark, prose):
+    pages = [(i, "a", f"{prose(i, 60)}\nAll rights reserved") for i in range(4)]
+    pages += [(10 + i, "b", f"{prose(10 + i, 60)}\nAll rights reserved") for i in range(2)]  # on too few pages to tell
+    got = {r.doc_id: r for r in drop_site_boilerplate(spark.createDataFrame(pages, "doc_id long, host string, text string")).collect()}
+    assert {i: r.lines_dropped for i, r in got.items()} == {0: 1, 1: 1, 2: 1, 3: 1, 10: 0, 11: 0}
+
+
 def test_compact_windows_are_the_large_subtrees():
     rng = np.random.default_rng(1)
     hashes = rng.integers(0, 1 << 63, 300).astype(np.uint64) * np.uint64(2)
