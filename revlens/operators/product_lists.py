@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 #: Ratings from which a review counts as liking the product.
 LIKED = 4.0
-#: Similar products looked up for each product that a reviewer likes.
-NEIGHBOURS = 20
 #: Keeps two products that one or two people share from counting as alike.
 DAMPING = 5.0
 
@@ -73,9 +71,8 @@ def recommend_products(reviews: DataFrame, k: int = 5) -> DataFrame:
     Two products are alike if the same people like them (rate them ``LIKED`` or
     better): likeness is the number of people who like both over the geometric
     mean of the people who like each, damped for small numbers. A product's
-    score is its likeness to all the products that the reviewer likes, among
-    the ``NEIGHBOURS`` most alike of each. Reviewers who like nothing that
-    others like too get no rows.
+    score is its likeness to all the products that the reviewer likes. Reviewers
+    who like nothing that others like too get no rows.
     """
     likes = reviews.where(F.col("overall") >= LIKED).select("reviewerID", "asin").dropna().distinct()
     fans = likes.groupBy("asin").agg(F.count(F.lit(1)).alias("fans"))
@@ -84,10 +81,8 @@ def recommend_products(reviews: DataFrame, k: int = 5) -> DataFrame:
         shared_reviewers(likes).join(fans, "asin").join(other_fans, "other_asin")
         .withColumn("likeness", F.col("shared_reviewers") / (F.sqrt(F.col("fans") * F.col("other_fans")) + DAMPING))
     )
-    nearest = Window.partitionBy("asin").orderBy(F.desc("likeness"), "other_asin")
-    neighbours = alike.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= NEIGHBOURS)
     scored = (
-        likes.join(neighbours.select("asin", "other_asin", "likeness"), "asin")
+        likes.join(alike.select("asin", "other_asin", "likeness"), "asin")
         .groupBy("reviewerID", F.col("other_asin").alias("asin"))
         .agg(F.round(F.sum("likeness"), 9).alias("score"))
     )

@@ -74,3 +74,12 @@ def test_recommendations_follow_shared_taste(spark):
     found = recommend_products(spark.createDataFrame(rows, "reviewerID string, asin string, overall double")).collect()
     assert {r.reviewerID: r.asin for r in found if r["rank"] == 1} == missing
     assert not {(r.reviewerID, r.asin) for r in found} & {r[:2] for r in rows}
+
+
+def test_recommendations_reach_beyond_what_was_reviewed(spark):
+    # Made up: 30 books that the same people like best together, all reviewed by "avid", and one further book.
+    books = [f"B{n:02}" for n in range(30)]
+    rows = [(f"fan{n}", code, 5.0) for n in range(6) for code in books] + [("avid", code, 5.0) for code in books]
+    rows += [("fan0", "Z", 5.0), ("other", "Z", 5.0)]
+    found = recommend_products(spark.createDataFrame(rows, "reviewerID string, asin string, overall double")).collect()
+    assert [r.asin for r in found if r.reviewerID == "avid"] == ["Z"]
