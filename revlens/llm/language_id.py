@@ -130,15 +130,17 @@ class LanguageModel:
     families: Votes
     languages: dict[str, Votes]
 
-    def predict(self, text: str) -> tuple[str, float]:
-        """A learned language and a score from 0 to 1, or ``und`` and 0 without letters."""
+    def predict(self, text: str) -> tuple[str, float | None]:
+        """A learned language and a score from 0 to 1, or ``und``: with 0 without letters, with None if none was learned."""
         total, n = np.zeros(len(self.intercepts)), 0
         for hashed in ngrams(text):
             counts = np.bincount(hashed, minlength=FEATURES)
             total += counts @ self.weights
             n += len(hashed)
-        if not n or not self.languages:
+        if not n:
             return UNDETERMINED, 0.0
+        if not self.languages:
+            return UNDETERMINED, None
         margins = total / n + self.intercepts
         family, sure = self.families.winner(margins)
         language, surer = self.languages[family].winner(margins)
@@ -197,7 +199,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` for every whole text of ``docs``.
 
     Only the text is looked at. A null text and one without letters give ``und``
-    with score 0. Repeated rows stay repeated, an empty table gives an empty
+    with score 0; if no language was learned, texts with letters give ``und`` with
+    a null score. Repeated rows stay repeated, an empty table gives an empty
     table, and other columns, ``lang`` among them, are ignored.
     """
 
@@ -215,7 +218,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Keep the documents whose text has a language, all columns unchanged.
 
-    A document goes only if its text is null or has no letters at all.
+    A document goes only if its text is null or has no letters at all, also where
+    no language was learned.
     """
-    rejected = identify_languages(docs, model).where(F.col("lang_pred") == UNDETERMINED).select("doc_id").distinct()
+    wordless = (F.col("lang_pred") == UNDETERMINED) & F.col("score").isNotNull()
+    rejected = identify_languages(docs, model).where(wordless).select("doc_id").distinct()
     return docs.join(stored(rejected, "rejected"), "doc_id", "left_anti").select(docs.columns)

@@ -118,6 +118,7 @@ def test_languages_of_odd_rows(spark, table):
     assert sorted(r.doc_id for r in keep_identified(table(rows), model).collect()) == [4, 5, 5, 6]
     none = train_languages(spark.createDataFrame([], "lang string, text string"))
     assert {r.lang_pred for r in identify_languages(table(rows), none).collect()} == {"und"}
+    assert sorted(r.doc_id for r in keep_identified(table(rows), none).collect()) == [4, 5, 5, 6]
     assert identify_languages(table([]), model).count() == 0
 
 
