@@ -75,6 +75,17 @@ def test_repeated_passages_are_found_with_edits(table, prose):
     assert repeated_passages(table([])).count() == 0
 
 
+def test_passages_inside_a_failing_run_are_found(table, prose):
+    same = [prose(400 + i, 50) for i in range(3)]
+    between = lambda seed: f" {prose(seed, 7)} ".join(same)
+    phrase = " ".join(same[0].split()[20:27])  # stands before the passage in one text too
+    early = [(4, f"{prose(5, 80)} {same[0]}"), (3, f"{prose(6, 30)} {phrase} {prose(7, 40)} {same[0]}")]
+    found = repeated_passages(table([(1, between(1)), (2, between(2))])).collect()
+    held = {w for r in found for w in range(r.first_word, r.first_word + r.n_words)}
+    assert held >= {*range(50), *range(57, 107), *range(114, 164)} and all(r.similarity >= 0.8 for r in found)
+    assert [(r.n_words, r.similarity) for r in repeated_passages(table(early)).collect()] == [(50, 1.0)]
+
+
 def test_fingerprints_estimate_shingle_overlap(spark, prose):
     text = prose(1, 900)
     words = text.split()
