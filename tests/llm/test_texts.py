@@ -86,6 +86,16 @@ def test_passages_inside_a_failing_run_are_found(table, prose):
     assert [(r.n_words, r.similarity) for r in repeated_passages(table(early)).collect()] == [(50, 1.0)]
 
 
+def test_passages_around_a_common_line_are_found(table, prose):
+    line = prose(1, 38)
+    rows = [(i, f"{prose(1000 + i, 60)} {line} {prose(2000 + i, 60)}") for i in range(40)]
+    for n in range(30):  # two texts share 12 more words around the line
+        passage = f"{prose(3000 + n, 6)} {line} {prose(4000 + n, 6)}"
+        rows += [(100 + 2 * n + k, f"{prose(5000 + 2 * n + k, 60)} {passage} {prose(6000 + 2 * n + k, 60)}") for k in (0, 1)]
+    found = {(r.doc_id, r.same_as) for r in repeated_passages(table(rows)).collect()}
+    assert found == {(101 + 2 * n, 100 + 2 * n) for n in range(30)}
+
+
 def test_fingerprints_estimate_shingle_overlap(spark, prose):
     text = prose(1, 900)
     words = text.split()
