@@ -18,6 +18,7 @@ from revlens.llm.packing import pack
 from revlens.llm.simhash import simhash_components
 from revlens.llm.substring_dedup import repeated_passages
 from revlens.llm.tables import read_documents
+from revlens.llm.token_alignment import align_tokens, with_link_counts
 from revlens.llm.token_counts import count_tokens
 from revlens.llm.token_ids import token_pieces
 from revlens.llm.token_output import packed_id_rows
@@ -89,3 +90,11 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash_components(read_documents(spark, data_dir), shingle_words=4, max_distance=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens under two tokenizers stand for one another, and how usual that is."""
+    aligned = align_tokens(read_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
