@@ -285,7 +285,8 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     rows = stored(aligned.withColumn("_row", F.monotonically_increasing_id()), "token-links")
     links = rows.select("_row", F.explode("links").alias("link")).select("_row", "link.*")
     counts = stored(pair_counts(links.select("a", "b")), "token-pairs")
-    judged = links.join(counts, ["a", "b"]).groupBy("_row").agg(
+    # The pairs grow with the corpus, so they are merged with the links at every size and never broadcast.
+    judged = links.join(counts.hint("merge"), ["a", "b"]).groupBy("_row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("_best"),
         F.sum(F.col("times") * F.col("count")).alias("_sum"),
     )
