@@ -1,4 +1,4 @@
-"""Category labels of a product and the Python list text that carries them.
+"""Category labels of a product and the list text that carries them.
 
 A product's ``categories`` is a list of paths, each root first. Jobs ignore
 depth: every element of every non-null path is one label, compared as exact
@@ -58,7 +58,11 @@ def _literal_to_json(text: str | None) -> str | None:
             return None
         if any(label is not None and not isinstance(label, str) for label in path):
             return None
-    return json.dumps(value, ensure_ascii=False)
+    try:
+        # Two escapes may name the halves of one character; half of one alone is no text.
+        return json.dumps(value, ensure_ascii=False).encode("utf-16", "surrogatepass").decode("utf-16")
+    except UnicodeDecodeError:
+        return None
 
 
 @F.pandas_udf(T.StringType())
@@ -66,31 +70,14 @@ def _python_lists_as_json(texts: pd.Series) -> pd.Series:
     return texts.map(_literal_to_json, na_action="ignore")
 
 
-def python_list_text(categories: Column | str = "categories") -> Column:
-    """Category paths as Python list text, which :func:`parse_category_text` restores.
-
-    A JSON string is a Python string too; null paths and labels become ``None``.
-    """
-    cats = F.col(categories) if isinstance(categories, str) else categories
-
-    def listed(items: Column) -> Column:
-        return F.concat(F.lit("["), F.array_join(items, ", ", "None"), F.lit("]"))
-
-    def quoted(label: Column) -> Column:
-        text = F.to_json(F.array(label))
-        return F.when(label.isNotNull(), F.substr(text, F.lit(2), F.length(text) - 2))
-
-    return listed(F.transform(cats, lambda path: listed(F.transform(path, quoted))))
-
-
 def parse_category_text(text: Column | str) -> Column:
     """Restore nested category paths from Python list text.
 
     Returns a struct of ``categories`` (``array<array<string>>``) and ``bad``.
     ``None`` is a null path or label and ``nan`` (or null text) means no list;
     both give null categories with ``bad`` false. Any other text that is not a
-    list of lists of quoted labels, such as a cut-off list, gives null with
-    ``bad`` true. Python escapes and quoting are honoured exactly, which is why
+    list of lists of quoted labels, such as a cut-off list or half of a character,
+    gives null with ``bad`` true. Python escapes and quoting are honoured exactly, which is why
     the text goes through a vectorised Python literal parser instead of a JSON
     reader. The parsed lists travel back as JSON text and are typed in the JVM.
     """
@@ -100,3 +87,10 @@ def parse_category_text(text: Column | str) -> Column:
     cats = F.from_json(json_text, T.ArrayType(T.ArrayType(T.StringType())))
     bad = raw.isNotNull() & ~is_nan & json_text.isNull()
     return F.struct(cats.alias("categories"), bad.alias("bad"))
+
+
+def parse_category_json(text: Column | str) -> Column:
+    """Restore nested category paths from JSON text, as :func:`parse_category_text` does from Python's."""
+    raw = F.col(text) if isinstance(text, str) else text
+    cats = F.from_json(raw, T.ArrayType(T.ArrayType(T.StringType())))
+    return F.struct(cats.alias("categories"), (raw.isNotNull() & cats.isNull()).alias("bad"))

@@ -38,7 +38,8 @@ def utc_month(epoch_seconds: Column | str) -> Column:
 
 
 def _strip(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Text without outer white space, that of other scripts included."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def _checked_date(year: Column, month: Column, day: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import envelopes as E
-from revlens.functions.categories import all_labels, parse_category_text, python_list_text
+from revlens.functions.categories import all_labels, parse_category_json, parse_category_text
 from revlens.operators import ratings as R
 
 MESSAGE_ID = ["partition", "offset"]
@@ -59,8 +59,8 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
     return checked.withColumn("reason", reason).drop("value", "_env_ok", "_review_ok", "_product_ok")
 
 
-def _payload_rows(decoded: DataFrame, table: str, fields: list[str]) -> DataFrame:
-    """Payload rows of decoding messages as ``partition, offset, row_index, <field> variant``.
+def _payload_rows(decoded: DataFrame, table: str, fields: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Payload rows of decoding messages as ``partition, offset, row_index, <field> variant``, after the columns ``keep``.
 
     Split tables and record lists become one array of rows that hold either
     cells or a record, so messages are read and parsed once for both forms.
@@ -74,10 +74,10 @@ def _payload_rows(decoded: DataFrame, table: str, fields: list[str]) -> DataFram
     positions = [f"{table}_pos_{name}" for name in fields]
     return (
         decoded.where(F.col("reason").isNull())
-        .select(*MESSAGE_ID, *positions, E.evaluate_once(rows).alias("_rows"))
-        .select(*MESSAGE_ID, *positions, F.posexplode("_rows").alias("row_index", "_row"))
+        .select(*keep, *MESSAGE_ID, *positions, E.evaluate_once(rows).alias("_rows"))
+        .select(*keep, *MESSAGE_ID, *positions, F.posexplode("_rows").alias("row_index", "_row"))
         .select(
-            *MESSAGE_ID, "row_index",
+            *keep, *MESSAGE_ID, "row_index",
             *[F.coalesce(
                 F.when(F.col(p) > 0, F.get("_row.cells", F.col(p) - 1)),
                 F.try_element_at("_row.record", F.lit(name)),
@@ -105,17 +105,19 @@ def message_reviews(decoded: DataFrame) -> DataFrame:
     )
 
 
-def message_products(decoded: DataFrame) -> DataFrame:
+def message_products(decoded: DataFrame, json_categories: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed product rows of every decoding message, categories restored from list text.
 
     A categories cell that is JSON null means no list; a string is parsed as
-    Python list notation; any other JSON type cannot be parsed and is flagged.
+    Python list notation, or as JSON with ``json_categories``; any
+    other JSON type cannot be parsed and is flagged. ``keep`` names columns of the
+    message that its rows carry too.
     """
-    rows = _payload_rows(decoded, "product", E.PRODUCT_FIELDS)
+    rows = _payload_rows(decoded, "product", E.PRODUCT_FIELDS, keep)
     cats_cell = F.col("categories")
     cats_is_null = cats_cell.isNull() | F.is_variant_null(cats_cell)
     typed = rows.select(
-        *MESSAGE_ID,
+        *keep, *MESSAGE_ID,
         F.col("row_index").cast("int").alias("row_index"),
         E.variant_code(F.col("asin")).alias("asin"),
         E.variant_string(F.col("title")).alias("title"),
@@ -123,10 +125,11 @@ def message_products(decoded: DataFrame) -> DataFrame:
         E.variant_string(cats_cell).alias("_cats_text"),
         (~cats_is_null & (F.schema_of_variant(cats_cell) != "STRING")).alias("_cats_wrong_type"),
     )
+    parse = parse_category_json if json_categories else parse_category_text
     # Pinned, so that later filters on the labels do not parse the text again.
-    parsed = typed.withColumn("_parsed", E.evaluate_once(parse_category_text(F.col("_cats_text"))))
+    parsed = typed.withColumn("_parsed", E.evaluate_once(parse(F.col("_cats_text"))))
     return parsed.select(
-        *MESSAGE_ID, "row_index", "asin", "title", "price",
+        *keep, *MESSAGE_ID, "row_index", "asin", "title", "price",
         F.col("_parsed.categories").alias("categories"),
         (F.col("_parsed.bad") | F.coalesce(F.col("_cats_wrong_type"), F.lit(False))).alias("categories_bad"),
     )
@@ -190,7 +193,8 @@ def pack_review_envelopes(reviews: DataFrame, products: DataFrame, max_bytes: in
     depends on how skewed the product codes are. A review counts with its
     size in the message and that of every catalog row of its code. One that takes
     more than half a message gets a message of its own; only one that fits no
-    message at all is an error. Categories are written as Python list text.
+    message at all is an error. Categories are written as JSON text,
+    which ``message_products`` reads with ``json_categories``.
     """
     cells = reviews.select(
         "asin",
@@ -199,7 +203,7 @@ def pack_review_envelopes(reviews: DataFrame, products: DataFrame, max_bytes: in
     )
     catalog = products.select(
         "asin",
-        E.row_json(F.col("asin"), F.col("title"), F.col("price"), python_list_text("categories")).alias("_pcell"),
+        E.row_json(F.col("asin"), F.col("title"), F.col("price"), F.to_json("categories")).alias("_pcell"),
     )
     code_bytes = (
         catalog.where(F.col("asin").isNotNull())

@@ -13,11 +13,14 @@ from revlens.functions.dates import text_month, utc_date
 MDY = re.compile(r"([0-9]{1,2}) ([0-9]{1,2}), ([0-9]{4})")
 ISO = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})")
 
+#: All white space, that of other scripts included.
+SPACES = " \t\n\r\f\v\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+
 
 def expected_month(text):
     if text is None:
         return None
-    t = text.strip(" \t\n\r\f\v")
+    t = text.strip(SPACES)
     m = MDY.fullmatch(t)
     if m:
         month, day, year = (int(x) for x in m.groups())
@@ -36,7 +39,7 @@ def expected_month(text):
 digits = st.integers(min_value=0, max_value=99).map(str)
 padded = st.integers(min_value=0, max_value=99).map(lambda n: f"{n:02d}")
 years = st.integers(min_value=0, max_value=9999).map(lambda n: f"{n:04d}")
-space = st.sampled_from(["", " ", "  ", "\t", "\n"])
+space = st.sampled_from(["", " ", "  ", "\t", "\n", "\xa0", "\u3000 "])
 mdy = st.builds(lambda a, m, d, y, b: f"{a}{m} {d}, {y}{b}", space, st.one_of(digits, padded), digits, years, space)
 iso = st.builds(lambda a, y, m, d, b: f"{a}{y}-{m}-{d}{b}", space, years, padded, padded, space)
 junk = st.sampled_from(["", "unknown", "n/a", "00 0, 0000", "2014-7-4", "07/04/2014", "07 4 2014", "7  4, 2014"])

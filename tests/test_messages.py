@@ -181,11 +181,16 @@ def test_packed_envelopes_round_trip_and_fit(spark, odd_dir):
     assert got == Counter(norm(tuple(r)) for r in reviews.collect())
     # Each message carries exactly the catalog rows its reviews name.
     per_message = M.message_reviews(decoded).where(F.col("asin").isNotNull()).select("offset", "asin").distinct()
-    carried = M.message_products(decoded).select("offset", "asin", "title", "price", "categories")
+    carried = M.message_products(decoded, json_categories=True).select("offset", "asin", "title", "price", "categories")
     expected = per_message.join(products.select("asin", "title", "price", "categories"), "asin")
     assert Counter(norm(tuple(r)) for r in carried.collect()) == \
         Counter(norm(tuple(r)) for r in expected.select(carried.columns).collect())
     decoded.unpersist()
+    # Any JSON reader gets the nested lists back, null paths and labels included.
+    tables = [json.loads(json.loads(r.value)["metadata"]) for r in values.collect()]
+    lists = {norm((row[0], None if row[3] is None else json.loads(row[3]))) for t in tables for row in t["data"]}
+    named = products.join(reviews.select("asin").distinct(), "asin", "left_semi")
+    assert lists == {norm((r.asin, r.categories)) for r in named.collect()}
 
 
 def test_packed_messages_fit_with_escaped_titles(spark):
@@ -267,6 +272,12 @@ def test_message_ratings_job(spark, scratch_dir, policy, case):
     assert _run(spark, scratch_dir, batches, policy) == expected
 
 
+def test_half_a_character_stops_no_stream(spark, scratch_dir):
+    # Made up for the test: a category escape that names half of a character.
+    odd = _envelope(5.0, r"[['\ud83d']]")
+    assert _run(spark, scratch_dir, [[(odd, 0)], [(M2, 40)]], "all") == _run(spark, scratch_dir + "/plain", [[(M2, 40)]], "all")
+
+
 @pytest.mark.parametrize("policy", ["all", "last"])
 def test_message_ratings_job_out_of_order_and_restart(spark, scratch_dir, policy):
     # The later message arrives first; a restart from the checkpoint sits between the batches.
