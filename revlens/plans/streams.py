@@ -22,6 +22,7 @@ from revlens.sources.tables import read_messages, read_products, read_reviews, t
 from revlens.sources.topic import Topic
 from revlens.streaming import review_files as RF
 from revlens.streaming.catalog import CatalogRefresh, seed_catalog
+from revlens.streaming.category_view import CategoryView
 from revlens.streaming.common import AVAILABLE_NOW, run_to_end
 from revlens.streaming.message_ingest import MessageLanding
 from revlens.streaming.message_ratings import MessageRatingsJob
@@ -142,6 +143,15 @@ def stream_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read(spark)
 
 
+def catalog_aware_category_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly category counts and ratings kept current as reviews arrive and messages change the catalog."""
+    work = new_work_dir(spark, "category-view")
+    results = Store(f"{work}/results", schema=RF.MONTHLY_SCHEMA)
+    view = CategoryView(read_products(spark, data_dir), results, f"{work}/state", f"{work}/checkpoint")
+    run_to_end(view.start(spark, _review_files(data_dir), _topic(data_dir), AVAILABLE_NOW))
+    return results.read(spark)
+
+
 def combined_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly top five categories over the reviews of files and messages together.
 

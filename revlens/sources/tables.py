@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from revlens.sources import schemas
+from revlens.sources.locations import new_work_dir
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -62,3 +63,14 @@ def read_product_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings store snapshot kept beside the other tables."""
     return scan(spark, table_path(data_dir, "stored_ratings"), schemas.RATING_SCHEMA)
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once below the session's checkpoint folder and read back.
+
+    For results that several steps read: a lost executor then costs a re-read,
+    never the work before it.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
