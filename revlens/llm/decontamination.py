@@ -11,7 +11,8 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from dataclasses import dataclass
+from itertools import groupby, repeat
 from math import log
 
 import numpy as np
@@ -34,33 +35,62 @@ def _shingles(words: list[str], size: int = SHINGLE) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
 
 
+def item_words(question: str | None, answer: str | None) -> tuple[list[str], list[str]]:
+    return _words((question or "").lower()), _words((answer or "").lower())
+
+
+def _stride(text: tuple) -> int:
+    """Half the words of the passages that an item is looked for in: a power of two, with room for some added words."""
+    return 1 << ((len(text[1]) + len(text[2])) * 5 // 4 - 1).bit_length()
+
+
+@dataclass
+class Statistics:
+    """Over all test items: how many there are and how many hold each word."""
+
+    items: int
+    found_in: dict[str, int]
+
+    @classmethod
+    def of(cls, texts: list[tuple]) -> Statistics:
+        return cls(len(texts), Counter(w for _, q, a in texts for w in {*q, *a}))
+
+
 class ItemIndex:
     """BM25 impacts of test items, each scaled so that a passage with all its words scores 1."""
 
-    def __init__(self, items: list[tuple], threshold: float, k1: float = 1.2, b: float = 0.75):
-        """``items``: id, question and answer; those without a word are left out."""
+    def __init__(self, items: list[tuple], threshold: float, statistics: Statistics | None = None, k1: float = 1.2, b: float = 0.75):
+        """``items``: id, question and answer; those without a word are left out.
+
+        ``statistics`` are those of all items, if these are only some of them.
+        """
         self.threshold = threshold
-        texts = [(i, _words((q or "").lower()), _words((a or "").lower())) for i, q, a in items]
-        texts = [x for x in texts if x[1] or x[2]]
+        texts = [(i, *item_words(q, a)) for i, q, a in items]
+        # Items of about one length lie together and share passages twice as long as the longest may be.
+        texts = sorted((x for x in texts if x[1] or x[2]), key=lambda x: _stride(x))
         self.ids = [i for i, _, _ in texts]
         #: Words in a question's shingles: a short question is a single one.
         self.sizes = [min(SHINGLE, len(q)) for _, q, _ in texts]
         self.questions = [_shingles(q, n) if q else set() for (_, q, _), n in zip(texts, self.sizes)]
         self.answers = [set(a) for _, _, a in texts]
-        sizes = [len(q) + len(a) for _, q, a in texts]
-        #: Passages overlap by the longest item, so that each item lies whole in one.
-        self.stride = max(sizes, default=1)
-        found_in = Counter(w for _, q, a in texts for w in {*q, *a})
-        mean = sum(sizes) / max(1, len(sizes))
+        known = statistics or Statistics.of(texts)
         self.impacts: list[dict[str, float]] = []
-        for (_, q, a), size in zip(texts, sizes):
+        for text in texts:
+            words = text[1] + text[2]
             impact = {
-                w: log(1 + (len(texts) - found_in[w] + 0.5) / (found_in[w] + 0.5)) * n * (k1 + 1) / (n + k1 * (1 - b + b * size / mean))
-                for w, n in Counter(q + a).items()
+                w: log(1 + (known.items - known.found_in[w] + 0.5) / (known.found_in[w] + 0.5)) * n * (k1 + 1) / (n + k1 * (1 - b + b * len(words) / _stride(text)))
+                for w, n in Counter(words).items()
             }
             total = sum(impact.values())
             self.impacts.append({w: x / total for w, x in impact.items()})
-        self._bound_blocks(found_in)
+        #: Items of each block by number; all of a block have the same stride.
+        self.blocks = [
+            chunk[at : at + BLOCK]
+            for chunk in (list(g) for _, g in groupby(range(len(texts)), key=lambda n: _stride(texts[n])))
+            for at in range(0, len(chunk), BLOCK)
+        ]
+        self.strides = np.array([_stride(texts[block[0]]) for block in self.blocks], np.int64)
+        self._bound_blocks(Counter(w for _, q, a in texts for w in {*q, *a}))
 
     def _bound_blocks(self, found_in: Counter) -> None:
         """Block maxima of the rarer words, and what the commonest words can add at most.
@@ -80,14 +110,15 @@ class ItemIndex:
             common.add(w)
             for n in holders[w]:
                 sums[n] += self.impacts[n][w]
-        self.common_bound = np.array([max(sums[n : n + BLOCK]) for n in range(0, len(sums), BLOCK)])
+        self.common_bound = np.array([max(sums[n] for n in block) for block in self.blocks])
+        block_of = {n: k for k, block in enumerate(self.blocks) for n in block}
         # Block maxima of all words in a row: word n has those from _first[n] to _first[n + 1].
         self._number = {w: n for n, w in enumerate(holders.keys() - common)}
         first, blocks, most = [0], [], []
         for w in self._number:
             bounds: dict[int, float] = {}
             for n in holders[w]:
-                bounds[n // BLOCK] = max(bounds.get(n // BLOCK, 0.0), self.impacts[n][w])
+                bounds[block_of[n]] = max(bounds.get(block_of[n], 0.0), self.impacts[n][w])
             blocks += bounds.keys()
             most += bounds.values()
             first.append(len(blocks))
@@ -98,26 +129,39 @@ class ItemIndex:
         words = _words(text.lower())
         rarer = np.fromiter(map(self._number.get, words, repeat(-1)), np.int64, len(words))
         at = np.flatnonzero(rarer >= 0)
-        # A passage is two strides long, so a word lies in two; it counts once in each.
-        inside = np.concatenate([at // self.stride, np.maximum(at // self.stride - 1, 0)])
-        passages, held = np.divmod(np.unique(inside * len(self._first) + np.tile(rarer[at], 2)), len(self._first))
+        # Where each word's block maxima are, once for every time it stands in the text.
+        held = rarer[at]
         sizes = self._first[held + 1] - self._first[held]
         entries = np.arange(sizes.sum()) + np.repeat(self._first[held] - np.cumsum(sizes) + sizes, sizes)
-        cells, cell = np.unique(np.repeat(passages, sizes) * len(self.common_bound) + self._block[entries], return_inverse=True)
+        # A passage is two strides of its block long, so a word lies in two; it counts once in each.
+        passage = np.repeat(at, sizes) // self.strides[self._block[entries]]
+        passages, entries = np.divmod(np.unique(np.concatenate([passage, np.maximum(passage - 1, 0)]) * len(self._block) + np.tile(entries, 2)), max(1, len(self._block)))
+        cells, cell = np.unique(passages * len(self.blocks) + self._block[entries], return_inverse=True)
         bounds = np.bincount(cell, self._most[entries], len(cells))
-        possible = bounds + self.common_bound[cells % max(1, len(self.common_bound))] >= self.threshold - 1e-9
-        for passage, block in (divmod(c, len(self.common_bound)) for c in cells[possible].tolist()):
-            start = passage * self.stride
-            inside = words[start : start + 2 * self.stride]
+        possible = bounds + self.common_bound[cells % max(1, len(self.blocks))] >= self.threshold - 1e-9
+        for passage, block in (divmod(c, len(self.blocks)) for c in cells[possible].tolist()):
+            stride = int(self.strides[block])
+            inside = words[passage * stride : (passage + 2) * stride]
             held = set(inside)
-            for n in range(block * BLOCK, min(len(self.ids), (block + 1) * BLOCK)):
+            for n in self.blocks[block]:
                 score = sum(x for w, x in self.impacts[n].items() if w in held)
                 if score >= self.threshold:
-                    yield n, score, start, inside
+                    yield n, score, passage * stride, inside
+
+
+def _word_counts(items: DataFrame) -> DataFrame:
+    """``word, n``: how many items hold each word."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            found = [w for q, a in zip(*(batch.column(c).to_pylist() for c in ("question", "answer"))) for w in set(sum(item_words(q, a), []))]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["word"])
+
+    return items.select("question", "answer").mapInArrow(words, "word string").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def find_benchmark_items(
-    docs: DataFrame, items: DataFrame, threshold: float = 0.5, min_question: float = 0.8, min_answer: float = 0.5
+    docs: DataFrame, items: DataFrame, threshold: float = 0.5, min_question: float = 0.8, min_answer: float = 0.5, index_chars: int = INDEX_CHARS
 ) -> DataFrame:
     """Test items that occur in the texts of ``docs``, one row for each document and item.
 
@@ -132,21 +176,30 @@ def find_benchmark_items(
     texts match nothing, repeated rows give repeated results, an empty table of
     either kind gives an empty result, and other columns are ignored.
 
-    Test items that exceed what one index may hold are searched in several.
+    An item is looked for in passages of two to five times its own length, and word
+    frequencies are those of all items. So other items change a match only by
+    sharing its words, and it makes no difference that items exceeding what one index
+    may hold (``index_chars``) are searched in several.
     """
     item_type = items.schema["item_id"].dataType.simpleString()
     items = items.select("item_id", F.col("question").cast("string"), F.col("answer").cast("string"))
     size = items.agg(F.sum(F.coalesce(F.length("question"), F.lit(0)) + F.coalesce(F.length("answer"), F.lit(0)))).first()[0]
-    shards = (size or 0) // INDEX_CHARS + 1
+    shards = (size or 0) // index_chars + 1
     rows = id_and_text(docs)
     schema = (
         f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, item_id {item_type}, "
         "score double, question_overlap double, answer_overlap double, first_word long"
     )
     found = None
+    counts = stored(_word_counts(items), "item-words") if shards > 1 else None
+    n_items = items.where(F.concat_ws(" ", "question", "answer").rlike(r"(?U)\w")).count() if shards > 1 else 0
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(shards)) == shard)
-        index = ItemIndex([tuple(r) for r in own.collect()], threshold)  # about INDEX_CHARS characters
+        statistics = None
+        if shards > 1:
+            words = counts.join(_word_counts(own).select("word"), "word", "left_semi")
+            statistics = Statistics(n_items, dict(words.toLocalIterator()))
+        index = ItemIndex([tuple(r) for r in own.collect()], threshold, statistics)  # about index_chars characters
         matches = rows.mapInArrow(_matcher(index, min_question, min_answer), schema)
         found = matches if found is None else found.unionByName(matches)
     return found

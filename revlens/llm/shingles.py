@@ -22,16 +22,31 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _grow(size: int) -> None:
+    """Have at least ``size`` powers of the golden number and of its inverse modulo 2^64."""
+    global _powers, _inverses
+    if size > len(_powers):
+        more = 1 << size.bit_length()
+        _powers, _inverses = (np.append(np.uint64(1), np.cumprod(np.full(more, x))) for x in (GOLDEN, _INVERSE))
+
+
+def powers(size: int) -> np.ndarray:
+    _grow(size)
+    return _powers[:size]
+
+
+def inverse_powers(size: int) -> np.ndarray:
+    _grow(size)
+    return _inverses[:size]
+
+
 def _word_hashes(data: np.ndarray) -> np.ndarray:
     """A hash for each word of some bytes: a polynomial of its bytes modulo 2^64.
 
     All words come from one running sum over the bytes; a word's share of it is
     divided by the power at which the word starts.
     """
-    global _powers, _inverses
-    if len(data) >= len(_powers):
-        size = 1 << len(data).bit_length()
-        _powers, _inverses = (np.append(np.uint64(1), np.cumprod(np.full(size, x))) for x in (GOLDEN, _INVERSE))
+    _grow(len(data) + 1)
     inside = np.concatenate(([False], data > 32, [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, stops = edges[::2], edges[1::2]

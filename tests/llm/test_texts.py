@@ -96,6 +96,24 @@ def test_passages_around_a_common_line_are_found(table, prose):
     assert found == {(101 + 2 * n, 100 + 2 * n) for n in range(30)}
 
 
+def test_passages_in_texts_of_one_template_are_found(table, prose):
+    """All pairs that share 50 words in a row, found by comparing every stretch of every text."""
+    lines = prose(1, 20), prose(2, 20)
+    framed = lambda seed: f"{lines[0]} {prose(seed, 10)} {lines[1]}"
+    text = lambda seed, passage: f"{prose(10_000 + seed, 40)} {passage} {prose(20_000 + seed, 40)}"
+    rows = [(i, text(i, framed(1000 + i))) for i in range(40)]
+    rows += [(100 + i, text(100 + i, framed(2000 + i // 2))) for i in range(120)]
+    holders = {}
+    for i, t in rows:
+        words = t.split()
+        for at in range(len(words) - 49):
+            holders.setdefault(tuple(words[at : at + 50]), set()).add(i)
+    want = {tuple(sorted(x)) for x in holders.values() if len(x) > 1}
+    assert len(want) == 60
+    found = {tuple(sorted((r.doc_id, r.same_as))) for r in repeated_passages(table(rows)).collect()}
+    assert found == want
+
+
 def test_fingerprints_estimate_shingle_overlap(spark, prose):
     text = prose(1, 900)
     words = text.split()
@@ -167,3 +185,21 @@ def test_benchmark_items_with_a_short_question_are_found(spark, table, prose):
     rows += [(3, f"{prose(3, 50)} look here now"), (4, f"Look now here {prose(4, 50)}"), (5, "Who was"), (6, "Who was it?")]
     found = {(r.doc_id, r.item_id) for r in find_benchmark_items(table(rows), tests).collect()}
     assert found == {(1, 30), (3, 31)}
+
+
+def test_benchmark_matches_do_not_depend_on_other_items(spark, table, prose):
+    """Scores equal those of comparing every item with every passage, in one index or several, beside long items or not."""
+    items = [(i, prose(1500 + i, 10 + i), prose(1600 + i, 5)) for i in range(40)]
+    long = (99, prose(1700, 900), prose(1701, 30))
+    tests = lambda rows: spark.createDataFrame(rows, "item_id long, question string, answer string")
+    rows = [(i, f"{prose(i, 150)} {items[i][1]} {items[i][2]} {prose(50 + i, 150)}") for i in range(0, 40, 3)]
+    # A question whose answer stands far away matches in no company.
+    rows += [(70, f"{items[1][1]} {prose(71, 300)} {items[1][2]}"), (71, None), (72, rows[0][1]), (72, rows[0][1]), (73, prose(73, 20_000) + rows[1][1])]
+    got = [
+        sorted((r.doc_id, r.item_id, round(r.score, 6)) for r in find_benchmark_items(table(rows), tests(some), **limits).collect())
+        for some, limits in ((items, {}), (items, {"index_chars": 2000}), ([*items, long], {}))
+    ]
+    assert got[0] == got[1]
+    assert [x[:2] for x in got[2]] == [x[:2] for x in got[0]]
+    want = [(i, i) for i in range(0, 40, 3)] + [(72, 0), (72, 0), (73, 3)]
+    assert [x[:2] for x in got[0]] == want
