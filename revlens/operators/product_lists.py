@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 LIKED = 4.0
 #: Keeps two products that one or two people share from counting as alike.
 DAMPING = 5.0
+#: A reviewer's products that are paired in one group.
+BLOCK = 1000
 
 
 def best_sellers(products: DataFrame, k: int = 5) -> DataFrame:
@@ -41,18 +43,23 @@ def best_seller_ratings(products: DataFrame, reviews: DataFrame, k: int = 5) ->
     )
 
 
-def shared_reviewers(reviews: DataFrame) -> DataFrame:
+def shared_reviewers(reviews: DataFrame, block: int = BLOCK) -> DataFrame:
     """``asin, other_asin, shared_reviewers`` for all products with a reviewer in common.
 
     Repeated reviews count once. Each pair is joined and counted in one
-    direction only and turned round afterwards, when it is a single row.
+    direction only and turned round afterwards, when it is a single row. The
+    products of a very active reviewer are dealt into blocks of about ``block``, and
+    every two blocks meet in a group of their own, so that no task makes all pairs.
     """
     reviewed = reviews.select("reviewerID", "asin").dropna().distinct()
-    others = reviewed.withColumnRenamed("asin", "other_asin")
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("reviewerID")) / block)
+    dealt = reviewed.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("asin"), F.col("blocks")))
+    first = dealt.select("reviewerID", "asin", F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"))
+    second = dealt.select("reviewerID", F.col("asin").alias("other_asin"), F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("i"), F.col("own").alias("j"))
     counted = (
-        reviewed.join(others, "reviewerID")
-        .where(F.col("asin") < F.col("other_asin"))
-        .groupBy("asin", "other_asin")
+        first.join(second, ["reviewerID", "i", "j"])
+        .where((F.col("i") < F.col("j")) | (F.col("asin") < F.col("other_asin")))
+        .groupBy(F.least("asin", "other_asin").alias("asin"), F.greatest("asin", "other_asin").alias("other_asin"))
         .agg(F.count(F.lit(1)).alias("shared_reviewers"))
     )
     both = F.array(F.struct("asin", "other_asin"), F.struct(F.col("other_asin").alias("asin"), F.col("asin").alias("other_asin")))
