@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from revlens.operators import approx as A
 from revlens.operators import labels as L
+from revlens.operators import quantiles, rating_levels
 from revlens.operators import ratings as R
-from revlens.sources.tables import read_products, read_reviews
+from revlens.sources.tables import read_products, read_raw_reviews, read_reviews
 
 # Shared SQL building blocks: labels of every path, UTC months of epoch times.
 _LABELS_SQL = """
@@ -132,3 +133,13 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and UTC month: counts and mean rating against the previous reviewed month."""
     return R.category_rating_trend(monthly_category_ratings(spark, data_dir))
+
+
+def rating_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's months divided into the periods of steady rating that fit them best."""
+    return rating_levels.rating_level_changes(read_reviews(spark, data_dir), read_products(spark, data_dir))
+
+
+def price_and_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How product prices and review lengths spread in each category."""
+    return quantiles.price_and_length_quantiles(read_raw_reviews(spark, data_dir), read_products(spark, data_dir))
