@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.operators import catalog_matches as matches
 from revlens.operators import catalog_versions as V
 from revlens.operators import messages as M
 from revlens.operators.category_tree import category_tree_ratings as tree_ratings
@@ -70,3 +71,8 @@ def reviews_with_catalog_at_time(spark: SparkSession, data_dir: str) -> DataFram
     return V.reviews_at_their_time(reviews, products, later).select(
         *M.MESSAGE_ID, "row_index", "reviewerID", "asin", "overall", "unixReviewTime", "reviewTime", *V.VALUES, "valid_from"
     )
+
+
+def catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog entries that seem to describe one product under different codes."""
+    return matches.catalog_matches(read_products(spark, data_dir))
