@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from revlens.operators import catalog_matches as matches
 from revlens.operators import catalog_versions as V
+from revlens.operators import co_purchases
 from revlens.operators import messages as M
 from revlens.operators.category_tree import category_tree_ratings as tree_ratings
 from revlens.sources.locations import new_work_dir
 from revlens.sources.store import Store
-from revlens.sources.tables import read_messages, read_products, read_raw_reviews, written
+from revlens.sources.tables import read_messages, read_products, read_raw_products, read_raw_reviews, written
 
 CATEGORY_TREE_RATINGS_SQL = """
 WITH paths AS (SELECT asin, unnest(categories) AS path FROM products WHERE asin IS NOT NULL),
@@ -76,3 +77,8 @@ def reviews_with_catalog_at_time(spark: SparkSession, data_dir: str) -> DataFram
 def catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog entries that seem to describe one product under different codes."""
     return matches.catalog_matches(read_products(spark, data_dir))
+
+
+def co_purchase_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products stand at the centre of what customers buy together."""
+    return co_purchases.co_purchase_importance(read_raw_products(spark, data_dir))

@@ -26,12 +26,27 @@ from revlens.streaming.category_view import CategoryView
 from revlens.streaming.common import AVAILABLE_NOW, run_to_end
 from revlens.streaming.message_ingest import MessageLanding
 from revlens.streaming.message_ratings import MessageRatingsJob
+from revlens.streaming.sessions import SESSION_SCHEMA, ReviewerSessions
 
 PRODUCT_RATINGS_SQL = """
 SELECT asin, count(*) AS review_count, avg(overall) AS rating, max(unixReviewTime) AS last_review_time
 FROM (SELECT DISTINCT * FROM reviews) WHERE asin IS NOT NULL GROUP BY asin
 """
 
+REVIEWER_SESSIONS_SQL = """
+WITH dated AS (
+  SELECT *, lag(unixReviewTime) OVER (PARTITION BY reviewerID ORDER BY unixReviewTime) AS before
+  FROM (SELECT DISTINCT * FROM reviews) WHERE unixReviewTime IS NOT NULL
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN unixReviewTime - before <= 604800 THEN 0 ELSE 1 END)
+    OVER (PARTITION BY reviewerID ORDER BY unixReviewTime) AS session FROM dated
+)
+SELECT reviewerID, min(unixReviewTime) AS session_start, max(unixReviewTime) AS session_end,
+       count(*) AS review_count, avg(overall) AS rating
+FROM numbered GROUP BY reviewerID, session
+"""
+
 
 def _either_way(path: str) -> str:
     """A pattern for this path alone: file streams take a single file only by pattern, a folder either way."""
@@ -134,6 +149,14 @@ def stream_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.read(spark)
 
 
+def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reviewer's sessions, at most a week between one review and the next, from a stream of review files."""
+    work = new_work_dir(spark, "reviewer-sessions")
+    job = ReviewerSessions(Store(f"{work}/results", schema=SESSION_SCHEMA), f"{work}/state", f"{work}/checkpoint")
+    run_to_end(job.start(spark, _review_files(data_dir), AVAILABLE_NOW))
+    return job.results.read(spark)
+
+
 def stream_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product catalog brought up to date with the products that messages carry."""
     work = new_work_dir(spark, "catalog-refresh")
