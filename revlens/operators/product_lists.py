@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.sources.tables import written
+
 #: Ratings from which a review counts as liking the product.
 LIKED = 4.0
-#: Keeps two products that one or two people share from counting as alike.
-DAMPING = 5.0
+#: Tastes that reviewers and products are described by.
+TASTES = 16
+#: How much more a liked product counts in learning than one that was not reviewed.
+CONFIDENCE = 20.0
+#: Groups in which codes are numbered, each by a task of its own.
+NUMBERED_APART = 1024
 #: A reviewer's products that are paired in one group.
 BLOCK = 1000
 
@@ -72,27 +79,44 @@ def also_reviewed(reviews: DataFrame, k: int = 5) -> DataFrame:
     return shared_reviewers(reviews).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _numbered(codes: DataFrame, column: str, number: str) -> DataFrame:
+    """Each code with a small whole number of its own, as the factorisation wants them."""
+    part = F.pmod(F.xxhash64(column), F.lit(NUMBERED_APART))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(column)) - 1
+    numbered = codes.distinct().withColumn("part", part).withColumn(number, (place * NUMBERED_APART + F.col("part")).cast("int"))
+    return written(numbered.drop("part"), f"numbered-{number}")
+
+
 def recommend_products(reviews: DataFrame, k: int = 5) -> DataFrame:
     """``reviewerID, asin, score, rank``: up to k products that each reviewer has not reviewed yet.
 
-    Two products are alike if the same people like them (rate them ``LIKED`` or
-    better): likeness is the number of people who like both over the geometric
-    mean of the people who like each, damped for small numbers. A product's
-    score is its likeness to all the products that the reviewer likes. Reviewers
-    who like nothing that others like too get no rows.
+    The table of who likes what (rates it ``LIKED`` or better) is factorised into a few
+    tastes, learned by alternating least squares in time proportional to the likes. A
+    product's score is how well its tastes fit the reviewer's; all products are scored,
+    in blocks of reviewers and products. As many are ranked for a reviewer as they have
+    reviewed and k more, so that k new ones are left if there are any. Products that
+    one person likes say nothing about others, and reviewers who like no others get no rows.
     """
-    likes = reviews.where(F.col("overall") >= LIKED).select("reviewerID", "asin").dropna().distinct()
-    fans = likes.groupBy("asin").agg(F.count(F.lit(1)).alias("fans"))
-    other_fans = fans.select(F.col("asin").alias("other_asin"), F.col("fans").alias("other_fans"))
-    alike = (
-        shared_reviewers(likes).join(fans, "asin").join(other_fans, "other_asin")
-        .withColumn("likeness", F.col("shared_reviewers") / (F.sqrt(F.col("fans") * F.col("other_fans")) + DAMPING))
-    )
-    scored = (
-        likes.join(alike.select("asin", "other_asin", "likeness"), "asin")
-        .groupBy("reviewerID", F.col("other_asin").alias("asin"))
-        .agg(F.round(F.sum("likeness"), 9).alias("score"))
-    )
-    new = scored.join(reviews.select("reviewerID", "asin").distinct(), ["reviewerID", "asin"], "left_anti")
+    liked = F.coalesce(F.col("overall") >= LIKED, F.lit(False))
+    reviewed = reviews.select("reviewerID", "asin", liked.alias("liked")).dropna().groupBy("reviewerID", "asin").agg(F.max("liked").alias("liked"))
+    reviewed = written(reviewed, "reviewed-products")
+    likes = reviewed.where("liked")
+    shared = likes.groupBy("asin").agg(F.count(F.lit(1)).alias("fans")).where(F.col("fans") > 1)
+    likes = likes.join(shared, "asin", "left_semi")
+    reviewers, products = _numbered(likes.select("reviewerID"), "reviewerID", "reviewer"), _numbered(likes.select("asin"), "asin", "product")
+    if products.isEmpty():
+        return reviewed.select("reviewerID", "asin", F.lit(0.0).alias("score"), F.lit(0).alias("rank")).where(F.lit(False))
+    learner = ALS(rank=TASTES, implicitPrefs=True, alpha=CONFIDENCE, regParam=0.05, seed=1, userCol="reviewer", itemCol="product", ratingCol="liked")
+    model = learner.fit(likes.join(reviewers, "reviewerID").join(products, "asin").select("reviewer", "product", F.lit(1.0).alias("liked")))
+
+    # Reviewers are ranked together with those who have reviewed about as much.
+    busy = reviewed.groupBy("reviewerID").agg(F.ceil(F.log2(F.count(F.lit(1)))).alias("doublings")).join(reviewers, "reviewerID")
+    busy = written(busy.select("reviewer", "doublings"), "reviewer-activity")
+    ranked = None
+    for (doublings,) in busy.select("doublings").distinct().collect():  # at most one for each power of two
+        part = model.recommendForUserSubset(busy.where(F.col("doublings") == doublings), k + 2**doublings)
+        ranked = part if ranked is None else ranked.unionByName(part)
+    scored = ranked.select("reviewer", F.inline("recommendations")).join(reviewers, "reviewer").join(products, "product")
+    new = scored.select("reviewerID", "asin", F.col("rating").cast("double").alias("score")).join(reviewed, ["reviewerID", "asin"], "left_anti")
     best = Window.partitionBy("reviewerID").orderBy(F.desc("score"), "asin")
     return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.words import words
+from revlens.sources.tables import written
 
 #: Weights that the words share; fixed, so the model's size doesn't grow with the reviews.
 WEIGHTS = 1 << 18
@@ -28,10 +29,12 @@ def estimate_missing_ratings(reviews: DataFrame) -> DataFrame:
     Reviews without words get nearly the mean, and equal reviews equal estimates.
     """
     said = F.array_distinct(words(F.concat_ws(" ", "summary", "reviewText")))
-    texts = reviews.withColumn("words", said).withColumn("part", F.pmod(F.xxhash64("words"), F.lit(CHECKED)))
-    hashed = HashingTF(numFeatures=WEIGHTS, binary=True, inputCol="words", outputCol="features").transform(texts)
-    rated = hashed.where(F.col("overall").isNotNull() & ~F.isnan("overall")).withColumn("overall", F.greatest(F.lit(1.0), F.least(F.lit(5.0), "overall")))
+    hashed = HashingTF(numFeatures=WEIGHTS, binary=True, inputCol="words", outputCol="features").transform(reviews.withColumn("words", said))
     missing = hashed.where(F.col("overall").isNull())
+    # Texts are split into words once; every pass of the learner reads their hashes.
+    stars = F.greatest(F.lit(1.0), F.least(F.lit(5.0), "overall")).alias("overall")
+    rated = hashed.where(F.col("overall").isNotNull() & ~F.isnan("overall"))
+    rated = written(rated.select("features", stars, F.pmod(F.xxhash64("words"), F.lit(CHECKED)).alias("part")), "rated-words")
     kept = ["reviewerID", "asin", "unixReviewTime", "reviewText"]
 
     n, mean = rated.agg(F.count(F.when(F.col("part") > 0, 1)), F.avg("overall")).first()

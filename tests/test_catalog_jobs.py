@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 
 from revlens.operators import messages as M
@@ -83,3 +86,20 @@ def test_recommendations_reach_beyond_what_was_reviewed(spark):
     rows += [("fan0", "Z", 5.0), ("other", "Z", 5.0)]
     found = recommend_products(spark.createDataFrame(rows, "reviewerID string, asin string, overall double")).collect()
     assert [r.asin for r in found if r.reviewerID == "avid"] == ["Z"]
+
+
+def test_recommendations_find_hidden_likes_more_often_than_best_sellers(spark):
+    """One liked product of each reader is hidden; made-up readers mostly like books of their own genre."""
+    rng = random.Random(5)
+    rows, hidden = [], {}
+    for n in range(600):
+        own = [f"g{n % 12}-{b}" for b in rng.sample(range(20), 8)] + [f"g{rng.randrange(12)}-{rng.randrange(20)}", "everyone"]
+        own = list(dict.fromkeys(own))
+        hidden[f"r{n}"] = own.pop(0)
+        rows += [(f"r{n}", code, 5.0) for code in own]
+    found = recommend_products(spark.createDataFrame(rows, "reviewerID string, asin string, overall double")).collect()
+    hits = sum(hidden[r.reviewerID] == r.asin for r in found)
+    sold = [code for code, _ in Counter(code for _, code, _ in rows).most_common()]
+    held = {r[:2] for r in rows}
+    best_sellers = sum(code in [x for x in sold if (who, x) not in held][:5] for who, code in hidden.items())
+    assert len(found) == 5 * len(hidden) and hits > 3 * best_sellers and hits > len(hidden) / 4
