@@ -6,7 +6,7 @@ from revlens.llm.decontamination import drop_contaminated, find_benchmark_items
 from revlens.llm.fingerprints import fingerprint_of, likeness
 from revlens.llm.language_id import identify_languages, keep_identified, train_languages
 from revlens.llm.line_dedup import drop_site_boilerplate
-from revlens.llm.shingles import shingle_hashes
+from revlens.llm.shingles import joined_shingle_hashes, shingle_hashes
 from revlens.llm.substring_dedup import compact_windows, repeated_passages
 
 
@@ -58,6 +58,18 @@ def test_compact_windows_are_the_large_subtrees():
     assert len(compact_windows(hashes[:19], 20)[0]) == 0
 
 
+def test_texts_hashed_together_have_their_own_hashes_and_windows(prose):
+    texts = ["", prose(1, 90), "too few words", prose(2, 5), "", "ΑΣ " * 70, prose(3, 30_000), ""]
+    hashes, bounds = joined_shingle_hashes(texts)
+    value, *places = compact_windows(hashes, 20, bounds)
+    for n, text in enumerate(texts):
+        own = shingle_hashes(text) if len(text.split()) >= 5 else np.zeros(0, np.uint64)
+        assert hashes[bounds[n] : bounds[n + 1]].tolist() == own.tolist()
+        here = (places[1] >= bounds[n]) & (places[1] < bounds[n + 1])
+        alone = compact_windows(own, 20)
+        assert [x.tolist() for x in alone] == [value[here].tolist(), *((x[here] - bounds[n]).tolist() for x in places)]
+
+
 def test_repeated_passages_are_found_with_edits(table, prose):
     passage = prose(50, 80).split()
     edited = passage[:40] + ["changed"] + passage[41:]
