@@ -55,3 +55,10 @@ def test_phrases_equal_counting_all(spark, odd_dir):
             count[category].update(phrases)
     want = {(c, p, n, i + 1) for c, held in count.items() for i, (p, n) in enumerate(sorted(held.items(), key=lambda x: (-x[1], x[0]))[:10])}
     assert {tuple(r) for r in category_phrases(reviews, products).collect()} == want
+
+
+def test_phrases_are_shuffled_once(spark, small_dir):
+    """Phrases are several times as long as the texts, so they must not cross the network for each category as well."""
+    found = category_phrases(read_raw_reviews(spark, small_dir), read_products(spark, small_dir))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sum("phrase" in line.split("hashpartitioning")[1] for line in plan.splitlines() if "hashpartitioning" in line) == 1
