@@ -6,6 +6,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.operators.best_fits import best_fits
 from revlens.operators.shared_pairs import BLOCK, numbered, shared_pairs
 from revlens.sources.tables import written
 
@@ -88,8 +89,8 @@ def recommend_products(reviews: DataFrame, k: int = 5) -> DataFrame:
 
     The table of who likes what (rates it ``LIKED`` or better) is factorised into a few
     tastes, learned by alternating least squares in time proportional to the likes. A
-    product's score is how well its tastes fit the reviewer's; all products are scored,
-    in blocks of reviewers and products. As many are ranked for a reviewer as they have
+    product's score is how well its tastes fit the reviewer's; those are scored that can
+    be among the reviewer's best. As many are ranked for a reviewer as they have
     reviewed and k more, so that k new ones are left if there are any. Products that
     one person likes say nothing about others, and reviewers who like no others get no rows.
     """
@@ -105,14 +106,9 @@ def recommend_products(reviews: DataFrame, k: int = 5) -> DataFrame:
     learner = ALS(rank=TASTES, implicitPrefs=True, alpha=CONFIDENCE, regParam=0.05, seed=1, userCol="reviewer", itemCol="product", ratingCol="liked")
     model = learner.fit(likes.join(reviewers, "reviewerID").join(products, "asin").select("reviewer", "product", F.lit(1.0).alias("liked")))
 
-    # Reviewers are ranked together with those who have reviewed about as much.
-    busy = reviewed.groupBy("reviewerID").agg(F.ceil(F.log2(F.count(F.lit(1)))).alias("doublings")).join(reviewers, "reviewerID")
-    busy = written(busy.select("reviewer", "doublings"), "reviewer-activity")
-    ranked = None
-    for (doublings,) in busy.select("doublings").distinct().collect():  # at most one for each power of two
-        part = model.recommendForUserSubset(busy.where(F.col("doublings") == doublings), k + 2**doublings)
-        ranked = part if ranked is None else ranked.unionByName(part)
-    scored = ranked.select("reviewer", F.inline("recommendations")).join(reviewers, "reviewer").join(products, "product")
-    new = scored.select("reviewerID", "asin", F.col("rating").cast("double").alias("score")).join(reviewed, ["reviewerID", "asin"], "left_anti")
+    most = reviewed.groupBy("reviewerID").agg((F.count(F.lit(1)) + k).alias("most")).join(reviewers, "reviewerID")
+    tastes = model.userFactors.withColumnRenamed("id", "reviewer").join(most.select("reviewer", "most"), "reviewer")
+    scored = best_fits(tastes, model.itemFactors).join(reviewers, "reviewer").join(products, "product")
+    new = scored.select("reviewerID", "asin", "score").join(reviewed, ["reviewerID", "asin"], "left_anti")
     best = Window.partitionBy("reviewerID").orderBy(F.desc("score"), "asin")
     return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
