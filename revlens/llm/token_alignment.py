@@ -27,6 +27,8 @@ TOGETHER = 1 << 21
 #: Words remembered by each Python worker, and the length up to which they are.
 REMEMBERED = 400_000
 LONGEST = 100
+#: New words that are encoded as one text.
+JOINED = 100
 
 LINK = "struct<a: int, b: int, times: long>"
 
@@ -77,6 +79,7 @@ class BothTokens:
 
     def __init__(self, *sides: ByteLevelTokens | PieceTokens):
         self._sides = sides
+        self.sizes = [np.array(list(map(len, s.bytes_of)), np.int64) for s in sides]
         self._words: tuple[dict[str, bytes], ...] = ({}, {})
         self._irregular: set[str] = set()
 
@@ -88,7 +91,7 @@ class BothTokens:
         new = set().union(*split).difference(self._words[0], self._irregular)
         # Words beside further white space, and long ones, are encoded with their text.
         alone = [w for w in new if w and len(w) <= LONGEST and not w[0].isspace()]
-        for word, ids in zip(alone, self._encoded(alone)):
+        for word, ids in zip(alone, self._encoded_words(alone)):
             if ids[0]:
                 self._words[0][word], self._words[1][word] = ids
         self._irregular.update(new.difference(self._words[0]))
@@ -99,6 +102,23 @@ class BothTokens:
             for words, k in zip(split, known)
         ]
 
+    def _encoded_words(self, words: list[str]) -> list[tuple[bytes, bytes]]:
+        """``_encoded`` of many words: they are encoded as texts of several words and cut apart where words begin."""
+        groups = [words[at : at + JOINED] for at in range(0, len(words), JOINED)]
+        done = []
+        for group, both in zip(groups, self._encoded([" ".join(g) for g in groups])):
+            if not both[0]:  # one of them isn't restored
+                done += self._encoded(group)
+                continue
+            starts = np.cumsum([0, *(len(w.encode()) + 1 for w in group)])
+            parts = []
+            for ids, size in zip(both, self.sizes):
+                ends = np.append(0, np.cumsum(size[np.frombuffer(ids, "<u4")]))
+                cuts = (np.searchsorted(ends, starts) * ID_BYTES).tolist()
+                parts.append([ids[x:y] for x, y in zip(cuts, cuts[1:])])
+            done += zip(*parts)
+        return done
+
     def _encoded(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         if not texts:
             return []
@@ -161,7 +181,7 @@ class Aligner:
     def __init__(self, byte_file: str, piece_file: str):
         self._sides = ByteLevelTokens(byte_file), PieceTokens(piece_file)
         self._tokens = BothTokens(*self._sides)
-        self._sizes = [np.array(list(map(len, s.bytes_of)), np.int64) for s in self._sides]
+        self._sizes = self._tokens.sizes
         # Every id as text with what may follow it: a comma inside a group, else the mark after its side.
         self._shown = [f"{i}{mark}" for s, end in zip(self._sides, "|;") for i in range(len(s.bytes_of)) for mark in (",", end)]
 
