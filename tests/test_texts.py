@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
-from revlens.operators.catalog_matches import catalog_matches
+from revlens.operators.catalog_matches import catalog_matches, meeting_titles
 from revlens.operators.phrases import category_phrases
 from revlens.sources.schemas import PRODUCT_SCHEMA
 from revlens.sources.tables import read_products, read_raw_reviews
@@ -42,6 +43,26 @@ def test_matches_equal_comparing_all_titles(spark, odd_dir):
     assert catalog_matches(made.limit(0)).count() == 0
 
 
+def test_matches_of_titles_of_any_length(spark):
+    """Short and long titles are looked up differently, and must meet across the limit too."""
+    rng = random.Random(1)
+    rows = []
+    for i, n in enumerate([*range(1, 50), 120] * 2):
+        title = [f"w{x}" for x in rng.sample(range(200), n)]
+        changed = [w for w in title if rng.random() > 0.12] + [f"v{x}" for x in range(rng.randrange(1 + n // 12))]
+        rows += [(f"a{i}", " ".join(title), None, None), (f"b{i}", " ".join(changed), None, None)]
+    want = matches([r[:2] for r in rows])
+    assert len(want) > 40
+    got = catalog_matches(spark.createDataFrame(rows, PRODUCT_SCHEMA)).collect()
+    assert {(r.asin, r.other_asin): r.similarity for r in got} == pytest.approx(want) and len(got) == len(want)
+
+
+def test_titles_with_one_common_word_do_not_meet(spark):
+    """What is compared must not grow with the square of the titles that hold a word."""
+    ranked = [(i, [(300, "case")] + [(400, f"{x}{i % m}") for x, m in zip("abcd", (7, 11, 13, 17))]) for i in range(300)]
+    assert meeting_titles(spark.createDataFrame(ranked, "id long, ranked array<struct<uses: long, word: string>>")).count() < 3000
+
+
 def test_phrases_equal_counting_all(spark, odd_dir):
     reviews, products = read_raw_reviews(spark, odd_dir), read_products(spark, odd_dir)
     labels = defaultdict(set)
