@@ -89,14 +89,19 @@ def best_fits(reviewers: DataFrame, products: DataFrame, block: int = BLOCK) ->
                 reviewer, features, most, least, product, other = (
                     batch.column(c)[n].values for c in ("reviewer", "features", "most", "least", "product", "product_features")
                 )
-                scores = _tastes(features, len(reviewer)) @ _tastes(other, len(product)).T
+                left, right = _tastes(features, len(reviewer)), _tastes(other, len(product))
+                scores = left @ right.T
                 least, most = least.to_numpy(), most.to_numpy()
                 good = scores >= (least - SLACK * np.abs(np.nan_to_num(least, neginf=0)))[:, None]
                 for row in np.flatnonzero(good.sum(axis=1) > most):  # only the best of a block can be among the best of all
                     good[row] &= scores[row] >= np.partition(scores[row], -most[row])[-most[row]]
                 row, column = np.nonzero(good)
+                # Summed up in a fixed order, so that a score doesn't depend on its block.
+                found = np.zeros(len(row), np.float32)
+                for x, y in zip(left.T, right.T):
+                    found = (found + x[row].astype(float) * y[column]).astype(np.float32)
                 yield pa.RecordBatch.from_arrays(
-                    [reviewer.take(pa.array(row)), product.take(pa.array(column)), pa.array(scores[row, column].astype(float))], ["reviewer", "product", "score"]
+                    [reviewer.take(pa.array(row)), product.take(pa.array(column)), pa.array(found.astype(float))], ["reviewer", "product", "score"]
                 )
 
     return meeting_blocks(reviewers, products, block).drop("needed", "length").mapInArrow(score, "reviewer int, product int, score double")
