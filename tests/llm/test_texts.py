@@ -126,6 +126,30 @@ def test_passages_in_texts_of_one_template_are_found(table, prose):
     assert found == want
 
 
+def test_edited_passages_beside_common_lines_are_found(table, prose):
+    """Texts that share a passage but for some words, while others share only its two common lines."""
+    lines = prose(1, 20), prose(2, 20)
+    text = lambda seed, passage: f"{prose(10_000 + seed, 40)} {passage} {prose(20_000 + seed, 40)}"
+    rows = [(i, text(i, f"{lines[0]} {prose(1000 + i, 16)} {lines[1]}")) for i in range(40)]
+    for n in range(40):
+        own = prose(2000 + n, 16).split()
+        edited = own[:8] + prose(3000 + n, 1 + n % 3).split() + own[8:]  # one to three words are added
+        rows += [(100 + 2 * n, text(100 + 2 * n, " ".join([lines[0], *own, lines[1]])))]
+        rows += [(101 + 2 * n, text(101 + 2 * n, " ".join([lines[0], *edited, lines[1]])))]
+    found = {tuple(sorted((r.doc_id, r.same_as))) for r in repeated_passages(table(rows)).collect()}
+    assert found == {(100 + 2 * n, 101 + 2 * n) for n in range(40)}
+
+
+def test_passages_around_a_line_that_a_text_repeats_are_found(table, prose):
+    rows = []
+    for n in range(12):  # the first text holds the line alone before it holds the passage
+        line, before, after = prose(n, 46), prose(100 + n, 4), prose(200 + n, 4)
+        rows += [(2 * n, f"{line} {prose(300 + n, 60)} {before} {line} {after} {prose(400 + n, 60)}")]
+        rows += [(2 * n + 1, f"{prose(500 + n, 60)} {before} {line} {after} {prose(600 + n, 60)}")]
+    found = {tuple(sorted((r.doc_id, r.same_as))) for r in repeated_passages(table(rows)).collect() if r.n_words == 54}
+    assert found == {(2 * n, 2 * n + 1) for n in range(12)}
+
+
 def test_fingerprints_estimate_shingle_overlap(spark, prose):
     text = prose(1, 900)
     words = text.split()
