@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import time
+from pathlib import Path
+
 import numpy as np
 
 from revlens.llm.decontamination import drop_contaminated, find_benchmark_items
@@ -8,6 +11,7 @@ from revlens.llm.language_id import identify_languages, keep_identified, train_l
 from revlens.llm.line_dedup import drop_site_boilerplate
 from revlens.llm.shingles import joined_shingle_hashes, shingle_hashes
 from revlens.llm.substring_dedup import compact_windows, repeated_passages
+from revlens.llm.tables import Stored
 
 
 def test_site_boilerplate_goes_and_copies_stay(spark, prose):
@@ -150,6 +154,17 @@ def test_passages_around_a_line_that_a_text_repeats_are_found(table, prose):
     assert found == {(2 * n, 2 * n + 1) for n in range(12)}
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    files = lambda: set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
+    before = files()
+    table = Stored(spark.range(1000).repartition(3, "id"), "numbers")
+    until = time.time() + 20  # Spark deletes them in the background
+    while files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not files() - before and table.df.count() == 1000
+    table.drop()
+
+
 def test_fingerprints_estimate_shingle_overlap(spark, prose):
     text = prose(1, 900)
     words = text.split()
